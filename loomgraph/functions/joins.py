@@ -1,0 +1,44 @@
+"""Lookup joins that stay safe when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast; larger ones are joined by a salted shuffle.
+BROADCAST_ROW_LIMIT = 2_000_000
+SALT_BUCKETS = 32
+
+
+def has_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has no more than ``limit`` rows; reads at most ``limit + 1`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                salt_cols: Sequence[str] | None = None,
+                broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` to ``small``, a table with at most one row per key of ``on``.
+
+    A small side of checked size is broadcast, so hot keys in ``big`` cost nothing.  Beyond
+    the limit, each ``big`` row takes a salt from a hash of ``salt_cols`` and ``small`` is
+    copied once per salt, so the rows of one hot key spread over ``buckets`` tasks.  The salt
+    is a hash, never a random number, so a retried task sees the same assignment.
+    """
+    on = list(on)
+    if has_at_most(small, broadcast_limit):
+        return big.join(F.broadcast(small), on, how)
+    cols = list(salt_cols or [c for c in big.columns if c not in on])
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
+
+
+def small_table(df: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Broadcast hint for a vocabulary table, after checking that it is small."""
+    if not has_at_most(df, limit):
+        raise ValueError(f"vocabulary table has more than {limit} rows")
+    return F.broadcast(df)
