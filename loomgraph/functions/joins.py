@@ -12,9 +12,19 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SALT_BUCKETS = 32
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def has_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has no more than ``limit`` rows; reads at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has no more than ``limit`` rows; reads at most ``limit + 1`` rows.
+
+    The answer is remembered per plan, so a vocabulary used by several operators of one job
+    is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    if key not in _checked:
+        _checked[key] = df.limit(limit + 1).count() <= limit
+    return _checked[key]
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",

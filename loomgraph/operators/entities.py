@@ -195,8 +195,7 @@ def asserted_triples(assertions: DataFrame, entities: DataFrame, base: str = BAS
     if per_document:
         found = stated.join(entity_ids(entities, True), "xml_id")
     else:
-        found = lookup_join(stated, entity_ids(entities, False), ["xml_id"], how="left_semi",
-                            salt_cols=["predicate", "object"])
+        found = stated.join(entity_ids(entities, False), "xml_id", "left_semi")
     subject = F.concat(F.lit(base), F.col("xml_id"))
     cols = ([F.col("doc_id")] if per_document else []) + [
         subject.alias("subject"), "predicate", "object", "object_kind",
