@@ -21,4 +21,4 @@ def read_html(spark: SparkSession, path: str) -> DataFrame:
     The text writer ends each page with one line feed, which is removed again here.
     """
     pages = spark.read.schema("value string, doc_id string").text(path, wholetext=True)
-    return pages.select("doc_id", F.regexp_replace("value", "\n$", "").alias("html"))
+    return pages.select("doc_id", F.regexp_replace("value", r"\n\z", "").alias("html"))
