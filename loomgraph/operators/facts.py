@@ -157,7 +157,7 @@ def rejected_facts_summary(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-# Reference SQL (DuckDB) stating the same results directly over the tables.
+# DuckDB statements that state the same results directly over the tables, for testing.
 _WS = WHITESPACE
 
 

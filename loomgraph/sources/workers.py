@@ -1,4 +1,4 @@
-"""Make this package importable by Python workers, wherever the driver was started."""
+"""Make this package importable by Python workers, wherever the Spark driver was started."""
 
 from __future__ import annotations
 

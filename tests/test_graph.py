@@ -88,7 +88,8 @@ def test_hops_match_bfs(spark, edges, k):
 @given(st.lists(st.tuples(st.integers(0, 5), st.text("ab", max_size=3)), unique=True, max_size=30))
 def test_global_rank_matches_sort(spark, keys):
     df = spark.createDataFrame(keys, "a int, b string") if keys else spark.createDataFrame([], "a int, b string")
-    got = rows(global_rank(df, ["a", "b"], partitions=3).select("position", "a", "b"))
+    got = sorted(tuple(r) for r in
+                 global_rank(df, ["a", "b"], partitions=3).select("position", "a", "b").collect())
     assert got == [(i + 1, a, b) for i, (a, b) in enumerate(sorted(keys))]
 
 

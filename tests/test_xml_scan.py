@@ -1,5 +1,5 @@
 """Shredding: order, namespaces, mixed content and refusal, against the standard library's
-ElementTree as a brute-force reference."""
+ElementTree as a brute-force check."""
 
 import xml.etree.ElementTree as ET
 
@@ -44,7 +44,7 @@ def test_problem(xml, reason):
     assert problem(xml) == reason
 
 
-def _reference_elements(xml):
+def _elementtree_elements(xml):
     out = []
     for el in ET.fromstring(xml.lstrip("\ufeff").encode("utf-8")).iter():
         if not isinstance(el.tag, str):
@@ -72,7 +72,7 @@ def test_nodes_match_elementtree_on_real_documents(spark, sf0001):
         if problem(d["xml"]) is not None:
             assert d["doc_id"] not in got
             continue
-        assert got[d["doc_id"]] == _reference_elements(d["xml"])
+        assert got[d["doc_id"]] == _elementtree_elements(d["xml"])
         checked += 1
     assert checked > 0
 
