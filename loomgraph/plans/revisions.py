@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomgraph.model import TRIPLE_COLUMNS
 from loomgraph.plans.documents import DocumentMapping, document_triples, shred_documents
+from loomgraph.session import stage
 
 _SEP = "\u0000rev"
 
@@ -33,8 +34,9 @@ def revision_changes(tei_docs: DataFrame, mapping: DocumentMapping) -> DataFrame
                         .alias("doc_id"), "xml")
     trip = document_triples(shred_documents(units, keep_text_rows=False), mapping)
     split = F.split(F.col("doc_id"), _SEP)
-    per = trip.select(split.getItem(0).alias("doc_id"), split.getItem(1).cast("int").alias("rank"),
-                      *TRIPLE_COLUMNS)
+    per = stage(trip.select(split.getItem(0).alias("doc_id"),
+                            split.getItem(1).cast("int").alias("rank"), *TRIPLE_COLUMNS),
+                "revision-triples")
     latest = per.filter(F.col("rank") == 1).drop("rank")
     previous = per.filter(F.col("rank") == 2).drop("rank")
     keys = ["doc_id", *TRIPLE_COLUMNS]
