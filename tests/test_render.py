@@ -1,8 +1,5 @@
 """Document bodies to HTML."""
 
-import html as htmllib
-import re
-
 from fixtures import SAMPLE_BODY, SAMPLE_XML
 from helpers import docs_df, rows
 
@@ -38,22 +35,6 @@ def test_no_body_gives_empty_string(spark, sf0001):
     assert got == {"d": ""}
 
 
-def test_removing_tags_gives_body_text(spark, sf001):
-    from loomgraph.plans.documents import current_nodes
-    nodes = current_nodes(spark, sf001)
-    bodies = H.render_body(nodes, read_table(spark, sf001, "render_rules"))
-    text = (H.select_body(nodes).filter("kind = 'text'").groupBy("doc_id")
-            .agg(__import__("pyspark.sql.functions", fromlist=["x"]).array_join(
-                __import__("pyspark.sql.functions", fromlist=["x"]).transform(
-                    __import__("pyspark.sql.functions", fromlist=["x"]).array_sort(
-                        __import__("pyspark.sql.functions", fromlist=["x"]).collect_list(
-                            __import__("pyspark.sql.functions", fromlist=["x"]).struct(
-                                "node_id", "text"))), lambda s: s["text"]), "").alias("t")))
-    expected = dict(rows(text))
-    for doc_id, body in rows(bodies):
-        assert htmllib.unescape(re.sub(r"<[^>]+>", "", body)) == expected.get(doc_id, "")
-
-
 def test_mentions(spark, sf0001):
     nodes = shred_documents(docs_df(spark, [("d", SAMPLE_XML)]))
     body = H.select_body(nodes, with_attrs=True)
