@@ -46,11 +46,27 @@ def linkable_entities(entities: DataFrame) -> DataFrame:
             .select("doc_id", "node_id", "xml_id", "iri", "class_iri"))
 
 
-def entity_type_triples(entities: DataFrame, per_document: bool = False) -> DataFrame:
+def _distinct(df: DataFrame, distinct: bool) -> DataFrame:
+    """``df`` without repeats, or unchanged when a later merge removes them anyway."""
+    return df.distinct() if distinct else df
+
+
+def entity_type_triples(entities: DataFrame, per_document: bool = False,
+                        distinct: bool = True) -> DataFrame:
     """One class triple per entity."""
     out = entities.select(*_triple(F.col("iri"), F.lit(RDF_TYPE), F.col("class_iri"), "iri",
                                    doc=per_document))
-    return out.distinct()
+    return _distinct(out, distinct)
+
+
+# Direct children that names and authority links are read from.  All of them come from
+# one aggregation, whose shuffle the name, Wikidata and VIAF branches of a job share.
+LOOKUP_CHILD_TAGS = NAME_TAGS + ("objectIdentifier", "objectName", "idno")
+
+
+def _first_children(nodes: DataFrame) -> DataFrame:
+    """First direct TEI child per parent and tag, and per type for idno."""
+    return first_children(nodes, LOOKUP_CHILD_TAGS, type_of="idno")
 
 
 def resolve_names(nodes: DataFrame, entities: DataFrame) -> DataFrame:
@@ -60,14 +76,14 @@ def resolve_names(nodes: DataFrame, entities: DataFrame) -> DataFrame:
     that has leading text wins, stripped (white space alone gives '').  After the name tags
     comes the first objectName of the first objectIdentifier, and last the id itself.
     """
-    kids = first_children(nodes, NAME_TAGS + ("objectIdentifier",))
+    kids = _first_children(nodes)
     prio = F.array_position(F.array(*[F.lit(t) for t in NAME_TAGS]), F.col("tag")) - 1
-    named = (kids.filter(F.col("tag") != "objectIdentifier")
+    named = (kids.filter(F.col("tag").isin(list(NAME_TAGS)))
              .select("doc_id", "parent_id", prio.cast("int").alias("prio"), "text"))
     holders = (kids.filter(F.col("tag") == "objectIdentifier")
                .select("doc_id", F.col("parent_id").alias("owner"),
                        F.col("node_id").alias("holder")))
-    object_names = (first_children(nodes, ("objectName",))
+    object_names = (kids.filter(F.col("tag") == "objectName")
                     .select("doc_id", F.col("parent_id").alias("holder"), "text"))
     nested = (holders.join(object_names, ["doc_id", "holder"])
               .select("doc_id", F.col("owner").alias("parent_id"),
@@ -80,44 +96,44 @@ def resolve_names(nodes: DataFrame, entities: DataFrame) -> DataFrame:
             .withColumn("name", F.coalesce(F.col("_name"), F.col("xml_id"))).drop("_name"))
 
 
-def entity_name_triples(named: DataFrame, per_document: bool = False) -> DataFrame:
+def entity_name_triples(named: DataFrame, per_document: bool = False,
+                        distinct: bool = True) -> DataFrame:
     """Name literals: foaf:name for people and organizations, schema:name otherwise."""
     pred = (F.when(F.col("class_iri").isin(FOAF_PERSON, FOAF_ORGANIZATION), F.lit(FOAF_NAME))
             .otherwise(F.lit(SCHEMA_NAME)))
-    return (named.filter(F.col("name") != "")
-            .select(*_triple(F.col("iri"), pred, F.col("name"), "literal", doc=per_document))
-            .distinct())
+    return _distinct(named.filter(F.col("name") != "")
+                     .select(*_triple(F.col("iri"), pred, F.col("name"), "literal",
+                                      doc=per_document)), distinct)
 
 
 def _first_idno(nodes: DataFrame, entities: DataFrame, idno_type: str) -> DataFrame:
-    ids = (first_children(nodes, ("idno",), type_of="idno")
-           .filter(F.col("type") == idno_type)
+    ids = (_first_children(nodes)
+           .filter((F.col("tag") == "idno") & (F.col("type") == idno_type))
            .select("doc_id", F.col("parent_id").alias("node_id"),
                    strip(F.col("text")).alias("value")))
     return entities.join(ids, ["doc_id", "node_id"])
 
 
-def wikidata_links(nodes: DataFrame, linkable: DataFrame, per_document: bool = False
-                   ) -> DataFrame:
+def wikidata_links(nodes: DataFrame, linkable: DataFrame, per_document: bool = False,
+                   distinct: bool = True) -> DataFrame:
     """owl:sameAs to the Wikidata item named by the last path segment of the first
     Wikidata idno; later Wikidata idno children are never tried."""
     found = _first_idno(nodes, linkable, "Wikidata")
     item = F.substring_index(F.rtrim(F.col("value"), F.lit("/")), "/", -1)
-    return (found.withColumn("item", item)
-            .filter(F.col("item").isNotNull() & (F.col("item") != ""))
-            .select(*_triple(F.col("iri"), F.lit(OWL_SAME_AS),
-                             F.concat(F.lit(WIKIDATA_ENTITY), F.col("item")), "iri",
-                             doc=per_document))
-            .distinct())
+    return _distinct(found.withColumn("item", item)
+                     .filter(F.col("item").isNotNull() & (F.col("item") != ""))
+                     .select(*_triple(F.col("iri"), F.lit(OWL_SAME_AS),
+                                      F.concat(F.lit(WIKIDATA_ENTITY), F.col("item")), "iri",
+                                      doc=per_document)), distinct)
 
 
-def viaf_links(nodes: DataFrame, entities: DataFrame, per_document: bool = False) -> DataFrame:
+def viaf_links(nodes: DataFrame, entities: DataFrame, per_document: bool = False,
+               distinct: bool = True) -> DataFrame:
     """owl:sameAs to the stripped text of the first VIAF idno, withheld or not."""
     found = _first_idno(nodes, entities, "VIAF")
-    return (found.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-            .select(*_triple(F.col("iri"), F.lit(OWL_SAME_AS), F.col("value"), "iri",
-                             doc=per_document))
-            .distinct())
+    return _distinct(found.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+                     .select(*_triple(F.col("iri"), F.lit(OWL_SAME_AS), F.col("value"), "iri",
+                                      doc=per_document)), distinct)
 
 
 def entity_descendants(nodes: DataFrame, entities: DataFrame,
@@ -172,14 +188,14 @@ def map_fields(fields: DataFrame, field_vocab: DataFrame, base: str = BASE_IRI)
                     F.coalesce(F.col("_date"), F.lit(False)).alias("is_date")))
 
 
-def typed_literal_triples(mapped: DataFrame, per_document: bool = False) -> DataFrame:
+def typed_literal_triples(mapped: DataFrame, per_document: bool = False,
+                          distinct: bool = True) -> DataFrame:
     """Field literals; a date field is xsd:date with exactly two hyphens, else xsd:gYear."""
     datatype = (F.when(~F.col("is_date"), F.lit(""))
                 .when(count_char(F.col("value"), "-") == 2, F.lit(XSD_DATE))
                 .otherwise(F.lit(XSD_GYEAR)))
-    return (mapped.select(*_triple(F.col("iri"), F.col("predicate"), F.col("value"),
-                                   "literal", datatype, doc=per_document))
-            .distinct())
+    return _distinct(mapped.select(*_triple(F.col("iri"), F.col("predicate"), F.col("value"),
+                                            "literal", datatype, doc=per_document)), distinct)
 
 
 def entity_ids(entities: DataFrame, per_document: bool) -> DataFrame:
@@ -189,7 +205,7 @@ def entity_ids(entities: DataFrame, per_document: bool) -> DataFrame:
 
 
 def asserted_triples(assertions: DataFrame, entities: DataFrame, base: str = BASE_IRI,
-                     per_document: bool = False) -> DataFrame:
+                     per_document: bool = False, distinct: bool = True) -> DataFrame:
     """Curated statements about entities that the documents contain."""
     stated = assertions.select("xml_id", "predicate", "object", "object_kind")
     if per_document:
@@ -200,4 +216,4 @@ def asserted_triples(assertions: DataFrame, entities: DataFrame, base: str = BAS
     cols = ([F.col("doc_id")] if per_document else []) + [
         subject.alias("subject"), "predicate", "object", "object_kind",
         F.lit("").alias("datatype")]
-    return found.select(*cols).distinct()
+    return _distinct(found.select(*cols), distinct)

@@ -44,8 +44,8 @@ def resolve_endpoints(mapped: DataFrame, entities: DataFrame) -> DataFrame:
             .select("doc_id", "node_id", "name", "active", "passive", "predicate", "reverse"))
 
 
-def orient_relations(resolved: DataFrame, base: str = BASE_IRI, per_document: bool = False
-                     ) -> DataFrame:
+def orient_relations(resolved: DataFrame, base: str = BASE_IRI, per_document: bool = False,
+                     distinct: bool = True) -> DataFrame:
     """Edges active -> passive, or passive -> active for reversed names."""
     src = F.when(F.col("reverse"), F.col("passive")).otherwise(F.col("active"))
     dst = F.when(F.col("reverse"), F.col("active")).otherwise(F.col("passive"))
@@ -53,7 +53,8 @@ def orient_relations(resolved: DataFrame, base: str = BASE_IRI, per_document: bo
         F.concat(F.lit(base), src).alias("subject"), "predicate",
         F.concat(F.lit(base), dst).alias("object"), F.lit("iri").alias("object_kind"),
         F.lit("").alias("datatype")]
-    return resolved.select(*cols).distinct()
+    out = resolved.select(*cols)
+    return out.distinct() if distinct else out
 
 
 def dropped_relations(relations: DataFrame, relation_vocab: DataFrame, entities: DataFrame

@@ -49,9 +49,14 @@ def current_nodes(spark: SparkSession, data_dir: str, keep_text_rows: bool = Tru
                            keep_text_rows)
 
 
-def graph_parts(nodes: DataFrame, mapping: DocumentMapping, per_document: bool = False
-                ) -> dict[str, DataFrame]:
-    """Each family of document triples, by name."""
+def graph_parts(nodes: DataFrame, mapping: DocumentMapping, per_document: bool = False,
+                distinct: bool = True) -> dict[str, DataFrame]:
+    """Each family of document triples, by name.
+
+    With ``distinct=False`` the families keep their repeats; a caller that merges them
+    removes repeats once, in a single partially aggregated shuffle, instead of once per
+    family and again after the union.
+    """
     base = mapping.base
     entities = E.select_entities(nodes, mapping.registry, base, with_flags=True)
     named = E.resolve_names(nodes, entities)
@@ -60,19 +65,21 @@ def graph_parts(nodes: DataFrame, mapping: DocumentMapping, per_document: bool =
     relations = R.resolve_endpoints(
         R.map_relations(R.extract_relations(nodes), mapping.relation_vocab), entities)
     return {
-        "types": E.entity_type_triples(entities, per_document),
-        "names": E.entity_name_triples(named, per_document),
-        "wikidata": E.wikidata_links(nodes, E.linkable_entities(entities), per_document),
-        "viaf": E.viaf_links(nodes, entities, per_document),
-        "fields": E.typed_literal_triples(fields, per_document),
-        "relations": R.orient_relations(relations, base, per_document),
-        "assertions": E.asserted_triples(mapping.assertions, entities, base, per_document),
+        "types": E.entity_type_triples(entities, per_document, distinct),
+        "names": E.entity_name_triples(named, per_document, distinct),
+        "wikidata": E.wikidata_links(nodes, E.linkable_entities(entities), per_document,
+                                     distinct),
+        "viaf": E.viaf_links(nodes, entities, per_document, distinct),
+        "fields": E.typed_literal_triples(fields, per_document, distinct),
+        "relations": R.orient_relations(relations, base, per_document, distinct),
+        "assertions": E.asserted_triples(mapping.assertions, entities, base, per_document,
+                                         distinct),
     }
 
 
 def document_triples(nodes: DataFrame, mapping: DocumentMapping) -> DataFrame:
     """``(doc_id, triple)`` rows: the graph of each document on its own."""
-    parts = list(graph_parts(nodes, mapping, per_document=True).values())
+    parts = list(graph_parts(nodes, mapping, per_document=True, distinct=False).values())
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -81,7 +88,7 @@ def document_triples(nodes: DataFrame, mapping: DocumentMapping) -> DataFrame:
 
 def document_graph(nodes: DataFrame, mapping: DocumentMapping) -> DataFrame:
     """Distinct triples of all documents; equal to merging each document's own graph."""
-    parts = list(graph_parts(nodes, mapping).values())
+    parts = list(graph_parts(nodes, mapping, distinct=False).values())
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
