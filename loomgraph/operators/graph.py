@@ -65,13 +65,18 @@ def compact_expr(col, prefix_rows: list[tuple[str, str]], used: bool = False):
 
 def compact_iris(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each triple with its three terms in short Turtle form."""
+    return compact_terms(distinct_triples(triples), prefixes)
+
+
+def compact_terms(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Like ``compact_iris`` for triples that are already distinct, without another shuffle."""
     rows = _prefix_rows(prefixes)
     s, p, o = F.col("subject"), F.col("predicate"), F.col("object")
     literal = F.concat(F.lit('"'), escape_turtle_string(o), F.lit('"'),
                        F.when(F.col("datatype") != "",
                               F.concat(F.lit("^^"), compact_expr(F.col("datatype"), rows)))
                        .otherwise(F.lit("")))
-    return distinct_triples(triples).select(
+    return triples.select(
         *TRIPLE_COLUMNS,
         compact_expr(s, rows).alias("subject_term"),
         F.when(p == RDF_TYPE, F.lit("a")).otherwise(compact_expr(p, rows)).alias("predicate_term"),
@@ -123,14 +128,20 @@ def subject_blocks(terms: DataFrame) -> DataFrame:
     return blocks
 
 
+def in_degrees(triples: DataFrame) -> DataFrame:
+    """``(subject, in_degree)`` per subject of distinct ``triples``: how many triples have
+    that subject as their IRI object."""
+    degree = (triples.filter(F.col("object_kind") == "iri")
+              .groupBy(F.col("object").alias("subject"))
+              .agg(F.count(F.lit(1)).alias("in_degree")))
+    subjects = triples.select("subject").distinct()
+    return (subjects.join(degree, "subject", "left")
+            .select("subject", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
+
+
 def order_subjects(triples: DataFrame) -> DataFrame:
     """Subjects ranked by how often they occur as IRI objects, then by IRI."""
-    t = distinct_triples(triples)
-    degree = (t.filter(F.col("object_kind") == "iri").groupBy(F.col("object").alias("subject"))
-              .agg(F.count(F.lit(1)).alias("in_degree")))
-    subjects = t.select("subject").distinct()
-    ranked = (subjects.join(degree, "subject", "left")
-              .select("subject", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
+    ranked = in_degrees(distinct_triples(triples))
     return global_rank(ranked, ["in_degree", "subject"]).select(
         "subject", "in_degree", F.col("position").cast("bigint").alias("position"))
 
