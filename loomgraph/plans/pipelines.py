@@ -69,7 +69,7 @@ def fact_files_to_graph(files: DataFrame, mapping: FactMapping, out: str) -> Dat
 def combine_exports(files: DataFrame, prefixes: DataFrame, out: str,
                     n_files: int | None = None) -> DataFrame:
     """Merge the graphs of all accepted Turtle files and export the merge as Turtle."""
-    triples, rejected = parse_turtle(files)
+    triples, rejected = parse_turtle(files, staged=True)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     merged = _write(G.distinct_triples(triples), f"{out}/triples")
     write_turtle(merged, f"{out}/turtle", prefixes, n_files)
