@@ -24,25 +24,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     label among itself and its neighbours, then the label of its label.  Labels only shrink
     and always name a vertex of the same component, so the fixed point is the component
     minimum.  Each round is written to the work folder, which cuts the lineage and lets a
-    lost executor cost one round at most.  Lookups against the label table are salted, so a
-    vertex with millions of edges, or a label shared by millions of vertices, does not land
-    in one task.
+    lost executor cost one round at most.  The round's aggregation also carries each vertex's
+    previous label, so the written table flags the vertices that changed and the test for
+    the fixed point is a filtered scan of it, not another join.  Lookups against the label
+    table are salted, so a vertex with millions of edges, or a label shared by millions of
+    vertices, does not land in one task.
     """
     edges2 = stage(undirected(edges), "cc-edges")
     labels = stage(vertices.select("id").distinct().withColumn("label", F.col("id")), "cc-labels")
     for _ in range(max_rounds):
-        by_src = lookup_join(edges2.withColumnRenamed("src", "id"), labels, ["id"],
+        current = labels.select("id", "label")
+        by_src = lookup_join(edges2.withColumnRenamed("src", "id"), current, ["id"],
                              salt_cols=["dst"])
-        offered = by_src.select(F.col("dst").alias("id"), "label")
-        step = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
+        offered = by_src.select(F.col("dst").alias("id"), "label",
+                                F.lit(None).cast(labels.schema["label"].dataType).alias("_old"))
+        step = (current.withColumn("_old", F.col("label")).unionByName(offered)
+                .groupBy("id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
         parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        new_label = F.least("label", F.coalesce("grand", "label"))
         jumped = (lookup_join(step, parents, ["label"], how="left", salt_cols=["id"])
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        new_labels = stage(jumped, "cc-labels")
-        changed = (new_labels.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                  .select("id", new_label.alias("label"),
+                          F.coalesce(new_label != F.col("_old"), F.lit(True)).alias("changed")))
+        labels = stage(jumped, "cc-labels")
+        if labels.filter(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select("id", F.col("label").alias("component"))
 
