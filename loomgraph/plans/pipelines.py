@@ -46,9 +46,12 @@ def facts_to_graph(facts: DataFrame, mapping: FactMapping, out: str,
                    on_error: str = "skip") -> DataFrame:
     """Write rejected rows with reasons and the distinct triples of the rest.
 
-    In strict mode the job fails before writing anything if any row is rejected.
+    In strict mode the job fails before writing anything if any row is rejected.  Mapping is
+    a per-row projection with two broadcast lookups, so the rejects and the triples each
+    map the input again from a pruned scan; that is cheaper than writing every mapped row
+    out and reading it back.
     """
-    mapped = stage(FX.map_facts(facts, mapping.phrase_vocab, mapping.class_vocab), "mapped-facts")
+    mapped = FX.map_facts(facts, mapping.phrase_vocab, mapping.class_vocab)
     rejects = (mapped.filter(F.col("reason").isNotNull())
                .select("source_file", "line_no", "subject", "predicate", "object", "reason"))
     if on_error == "strict" and rejects.limit(1).count():
