@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomgraph.functions.components import connected_components, within_hops
-from loomgraph.functions.joins import has_at_most
+from loomgraph.functions.joins import has_at_most, small_table
 from loomgraph.functions.ranking import global_rank
 from loomgraph.functions.text import escape_turtle_string, percent_encode_iri
 from loomgraph.model import (BASE_IRI, FOAF_NAME, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
@@ -84,6 +84,26 @@ def compact_terms(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
         .alias("object_term"))
 
 
+def expand_names(df: DataFrame, col: str, prefixes: DataFrame, out: str = "iri") -> DataFrame:
+    """Add ``out``: the full IRI written by the Turtle IRI term in ``col``.
+
+    ``prefix:local`` becomes the prefix's stem followed by the local part, ``<iri>`` the
+    text between the brackets, and ``a`` rdf:type.  A prefix that ``prefixes`` does not
+    bind gives NULL.  The prefix table is broadcast after a size check.
+    """
+    term = F.col(col)
+    bracketed = term.startswith("<") & term.endswith(">")
+    stems = small_table(prefixes.select(F.col("prefix").alias("_prefix"),
+                                        F.col("stem").alias("_stem")))
+    named = df.withColumn("_prefix", F.when(~bracketed & term.contains(":"),
+                                            F.substring_index(term, ":", 1)))
+    iri = (F.when(term == "a", F.lit(RDF_TYPE))
+           .when(bracketed, F.regexp_extract(term, r"^<(.*)>$", 1))
+           .when(F.col("_stem").isNotNull(),
+                 F.concat(F.col("_stem"), F.regexp_extract(term, r"^[^:]*:(.*)$", 1))))
+    return named.join(stems, "_prefix", "left").withColumn(out, iri).drop("_prefix", "_stem")
+
+
 def used_prefixes(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The prefixes a Turtle export of ``triples`` declares, with their @prefix lines."""
     rows = _prefix_rows(prefixes)

@@ -421,6 +421,22 @@ def compact_iris(spark, data_dir):
     return G.compact_iris(_combined(spark, data_dir), _t(spark, data_dir, "prefix_map"))
 
 
+def expand_names(spark, data_dir):
+    """Full IRI of every IRI term the Turtle export of the merged exports writes.
+
+    The terms are those of ``compact_iris``: subjects, predicates and IRI objects, each
+    distinct term once.  Expanding them with the same prefix table gives back the IRIs.
+    """
+    prefixes = _t(spark, data_dir, "prefix_map")
+    terms = G.compact_iris(_combined(spark, data_dir), prefixes)
+    iri_terms = (terms.select(F.col("subject_term").alias("term"))
+                 .unionByName(terms.select(F.col("predicate_term").alias("term")))
+                 .unionByName(terms.filter(F.col("object_kind") == "iri")
+                              .select(F.col("object_term").alias("term")))
+                 .distinct())
+    return G.expand_names(iri_terms, "term", prefixes)
+
+
 def subject_blocks(spark, data_dir):
     """One Turtle block per subject of the merged exports."""
     return G.subject_blocks(G.compact_iris(_combined(spark, data_dir),

@@ -160,3 +160,19 @@ def test_edges_vertices_and_approx(spark):
                                     F.lit("C").alias("object"))
     est = G.approx_subjects_per_class(many).collect()[0]["approx_subjects"]
     assert abs(est - 5000) <= 250
+
+
+def test_expanded_terms_give_back_the_iris(spark, data_root):
+    from loomgraph.functions.text import percent_encode_iri
+    from loomgraph.plans import queries
+
+    folder = f"{data_root}/sf0.1"
+    terms = queries.compact_iris(spark, folder)
+    pairs = set()
+    for term_col, iri_col, kinds in (("subject_term", "subject", None),
+                                     ("predicate_term", "predicate", None),
+                                     ("object_term", "object", "iri")):
+        df = terms if kinds is None else terms.filter(F.col("object_kind") == kinds)
+        pairs |= set(rows(df.select(term_col, percent_encode_iri(F.col(iri_col)))))
+    got = set(rows(queries.expand_names(spark, folder)))
+    assert pairs and got == pairs
