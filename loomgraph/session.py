@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE coalesces small shuffles and splits skewed join
 # partitions at run time; Arrow batches stay small because one XML document can be large.
+# The fact stream de-duplicates triples without a watermark, so its state grows with the
+# graph: RocksDB keeps that state on local disk, with changelogs in the checkpoint, instead
+# of in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
