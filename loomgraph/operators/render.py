@@ -220,6 +220,30 @@ def entity_mention_counts(mentions: DataFrame) -> DataFrame:
                  F.count_distinct("surface").alias("n_surfaces")))
 
 
+def unresolved_mentions(mentions: DataFrame, entities: DataFrame, registry: DataFrame
+                        ) -> DataFrame:
+    """Mention targets that name no entity of the mentioning document, per target.
+
+    A mention resolves when its document has an entity element whose id equals the target.
+    The rest are what the registry or the documents lack: ``registered`` tells whether the
+    registry knows the id (so the document lacks the element) or not (so the registry lacks
+    the entity).  Counts: mentions, documents and distinct surface strings; ``surface`` is
+    the smallest surface string, as an example.
+    """
+    targets = mentions.filter(F.col("target").isNotNull() & (F.col("target") != ""))
+    here = entities.select("doc_id", F.col("xml_id").alias("target"))
+    unresolved = targets.join(here, ["doc_id", "target"], "left_anti")
+    known = registry.select(F.col("xml_id").alias("target"), F.lit(True).alias("_known"))
+    counts = (unresolved.groupBy("target")
+              .agg(F.count(F.lit(1)).alias("n_mentions"),
+                   F.count_distinct("doc_id").alias("n_documents"),
+                   F.count_distinct("surface").alias("n_surfaces"),
+                   F.min("surface").alias("surface")))
+    return (counts.join(known, "target", "left")
+            .select("target", F.coalesce(F.col("_known"), F.lit(False)).alias("registered"),
+                    "n_mentions", "n_documents", "n_surfaces", "surface"))
+
+
 def documents_per_entity(entities: DataFrame) -> DataFrame:
     """Per registered id found: documents and elements carrying it."""
     return (entities.groupBy("xml_id")

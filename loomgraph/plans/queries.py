@@ -298,6 +298,15 @@ def entity_mention_counts(spark, data_dir):
     return H.entity_mention_counts(classify_mentions(spark, data_dir))
 
 
+def unresolved_mentions(spark, data_dir):
+    """Body mention targets that are not entities of their own document, per target."""
+    nodes = current_nodes(spark, data_dir, keep_text_rows=True)
+    mentions = H.classify_mentions(H.select_body(nodes, with_attrs=True),
+                                   _t(spark, data_dir, "render_rules"))
+    registry = _t(spark, data_dir, "entity_registry")
+    return H.unresolved_mentions(mentions, E.select_entities(nodes, registry), registry)
+
+
 def link_mentions(spark, data_dir):
     """Body mentions with the Wikidata IRI of the entity they point at."""
     nodes = current_nodes(spark, data_dir, keep_text_rows=True)

@@ -88,3 +88,31 @@ def test_pages_hold_their_body_once(spark, data_root):
         assert html.startswith("<!DOCTYPE html>") and body in html
         if len(body) >= 40:
             assert html.count(body) == 1
+
+
+def test_unresolved_mentions_match_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from test_document_graph_brute import XML_ID
+
+    folder = f"{data_root}/sf0.01"
+    registry = {r["xml_id"] for r in table(folder, "entity_registry")}
+    rules = [r for r in table(folder, "render_rules") if r["html_tag"] == "span"]
+    found = defaultdict(list)
+    for row in current(table(folder, "tei_docs")):
+        root = parse(row["xml"])
+        body = None if root is None else body_of(root)
+        if body is None:
+            continue
+        ids = {el.get(XML_ID) for el in root.iter()} & registry
+        for el in body.iter():
+            if rule_for(el, rules) is None:
+                continue
+            ref = el.get("ref") if el.get("ref") is not None else el.get("ana")
+            target = None if ref is None else ref.lstrip("#")
+            if target and target not in ids:
+                found[target].append((row["doc_id"], "".join(el.itertext())))
+    want = {(t, t in registry, len(m), len({d for d, _ in m}), len({s for _, s in m}),
+             min(s for _, s in m)) for t, m in found.items()}
+    got = set(rows(queries.unresolved_mentions(spark, folder)))
+    assert want and got == want
