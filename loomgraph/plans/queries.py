@@ -20,6 +20,7 @@ from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
 from loomgraph.plans import pipelines as P
 from loomgraph.plans.documents import DocumentMapping, current_nodes
+from loomgraph.plans.revisions import entity_revision_history as _entity_revision_history
 from loomgraph.plans.revisions import revision_changes as _revision_changes
 from loomgraph.plans.store import DocumentGraphStore
 from loomgraph.session import fresh_path, stage
@@ -230,6 +231,11 @@ def revision_changes(spark, data_dir):
     return _revision_changes(_t(spark, data_dir, "tei_docs"), _mapping(spark, data_dir))
 
 
+def entity_revision_history(spark, data_dir):
+    """Per subject, the document revisions that changed its triples over time."""
+    return _entity_revision_history(_t(spark, data_dir, "tei_docs"), _mapping(spark, data_dir))
+
+
 def refresh_graph_batch(spark, data_dir, batch_date: str | None = None):
     """Upsert one load batch into a document graph built from the earlier batches.
 

@@ -1,4 +1,4 @@
-"""What the latest revision of a document changed against the one before it."""
+"""What each revision of a document changed against the one before it."""
 
 from __future__ import annotations
 
@@ -43,3 +43,48 @@ def revision_changes(tei_docs: DataFrame, mapping: DocumentMapping) -> DataFrame
     added = latest.join(previous, keys, "left_anti").withColumn("change", F.lit("added"))
     removed = previous.join(latest, keys, "left_anti").withColumn("change", F.lit("removed"))
     return added.unionByName(removed).select("doc_id", "change", *TRIPLE_COLUMNS)
+
+
+def all_revisions(tei_docs: DataFrame) -> DataFrame:
+    """Every distinct delivery time of every document as a numbered revision.
+
+    ``version`` counts a document's delivery times from 1, oldest first; at one time the
+    greatest xml is the revision (NULL lowest).  Exact redeliveries collapse before the
+    numbering, with partial aggregation, so repeats of one document do not pile up.
+    """
+    per_time = (tei_docs.groupBy("doc_id", "received_at")
+                .agg(F.max(F.struct(F.col("xml").isNotNull().alias("has"), F.col("xml")))
+                     .alias("b")))
+    order = Window.partitionBy("doc_id").orderBy("received_at")
+    return per_time.select("doc_id", "received_at", F.row_number().over(order).alias("version"),
+                           F.col("b.xml").alias("xml"))
+
+
+def entity_revision_history(tei_docs: DataFrame, mapping: DocumentMapping) -> DataFrame:
+    """Per subject, each document revision that added or removed some of its triples.
+
+    Every revision is mapped on its own, as if it were the only document, and compared with
+    the revision before it (the first with nothing).  Columns: subject, doc_id, version,
+    received_at, n_added, n_removed.
+    """
+    revs = stage(all_revisions(tei_docs), "revisions")
+    units = revs.select(F.concat("doc_id", F.lit(_SEP), F.col("version").cast("string"))
+                        .alias("doc_id"), "xml")
+    trip = document_triples(shred_documents(units, keep_text_rows=False), mapping)
+    split = F.split(F.col("doc_id"), _SEP)
+    per = stage(trip.select(split.getItem(0).alias("doc_id"),
+                            split.getItem(1).cast("int").alias("version"), *TRIPLE_COLUMNS),
+                "revision-triples")
+    keys = ["doc_id", "version", *TRIPLE_COLUMNS]
+    before = per.withColumn("version", F.col("version") + 1)
+    versions = revs.select("doc_id", "version", "received_at")
+    added = per.join(before, keys, "left_anti").withColumn("change", F.lit(1))
+    removed = (before.join(per, keys, "left_anti").join(versions, ["doc_id", "version"],
+                                                          "left_semi")
+               .withColumn("change", F.lit(-1)))
+    changes = added.unionByName(removed)
+    return (changes.groupBy("subject", "doc_id", "version")
+            .agg(F.sum((F.col("change") == 1).cast("long")).alias("n_added"),
+                 F.sum((F.col("change") == -1).cast("long")).alias("n_removed"))
+            .join(versions, ["doc_id", "version"])
+            .select("subject", "doc_id", "version", "received_at", "n_added", "n_removed"))
