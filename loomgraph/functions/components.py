@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.joins import lookup_join
 from loomgraph.session import stage
 
 
@@ -16,39 +15,47 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label each vertex ``id`` with the smallest id of its connected component.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``id, root`` of every vertex with an edge; vertices share a root if they are connected.
 
-    Minimum-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then the label of its label.  Labels only shrink
-    and always name a vertex of the same component, so the fixed point is the component
-    minimum.  Each round is written to the work folder, which cuts the lineage and lets a
-    lost executor cost one round at most.  The round's aggregation also carries each vertex's
-    previous label, so the written table flags the vertices that changed and the test for
-    the fixed point is a filtered scan of it, not another join.  Lookups against the label
-    table are salted, so a vertex with millions of edges, or a label shared by millions of
-    vertices, does not land in one task.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020).  Each round puts the vertices in
+    a new pseudo-random order, merges each into the first of its neighbours and itself, and
+    keeps the edges between merged vertices.  The graph shrinks by a constant factor per round
+    whatever its shape, so long chains need few rounds, and rounds go on until no edge is left.
+    The merges are then followed back from the last round to the first.  Every round is written
+    to the work folder, so a lost executor costs one round at most.  Both sides of each join are
+    plain shuffles of written tables, which lets Spark split a vertex with very many edges.
     """
-    edges2 = stage(undirected(edges), "cc-edges")
-    labels = stage(vertices.select("id").distinct().withColumn("label", F.col("id")), "cc-labels")
-    for _ in range(max_rounds):
-        current = labels.select("id", "label")
-        by_src = lookup_join(edges2.withColumnRenamed("src", "id"), current, ["id"],
-                             salt_cols=["dst"])
-        offered = by_src.select(F.col("dst").alias("id"), "label",
-                                F.lit(None).cast(labels.schema["label"].dataType).alias("_old"))
-        step = (current.withColumn("_old", F.col("label")).unionByName(offered)
-                .groupBy("id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
-        parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        new_label = F.least("label", F.coalesce("grand", "label"))
-        jumped = (lookup_join(step, parents, ["label"], how="left", salt_cols=["id"])
-                  .select("id", new_label.alias("label"),
-                          F.coalesce(new_label != F.col("_old"), F.lit(True)).alias("changed")))
-        labels = stage(jumped, "cc-labels")
-        if labels.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    live = stage(undirected(edges), "cc-edges")
+    merges: list[DataFrame] = []
+    while not live.isEmpty():
+        rank = lambda c: F.xxhash64(c, F.lit(len(merges)))
+        first = live.groupBy(F.col("src").alias("id")).agg(
+            F.min(F.struct(rank("dst").alias("rank"), F.col("dst").alias("to"))).alias("near"))
+        stays = F.struct(rank("id").alias("rank"), F.col("id").alias("to"))
+        merged = stage(first.select("id", F.least("near", stays)["to"].alias("to")), "cc-merges")
+        ends = (live.join(merged.withColumnRenamed("id", "src").withColumnRenamed("to", "a"), "src")
+                .join(merged.withColumnRenamed("id", "dst").withColumnRenamed("to", "b"), "dst"))
+        live = stage(ends.filter("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                     .distinct(), "cc-edges")
+        merges.append(merged)
+    if not merges:
+        return live.select(F.col("src").alias("id"), F.col("dst").alias("root"))
+    roots = merges.pop().withColumnRenamed("to", "root")
+    while merges:
+        later = roots.withColumnRenamed("id", "to")
+        roots = stage(merges.pop().join(later, "to", "left")
+                      .select("id", F.coalesce("root", "to").alias("root")), "cc-roots")
+    return roots
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each vertex ``id`` with the smallest id of its connected component."""
+    roots = component_roots(edges)
+    smallest = stage(roots.groupBy("root").agg(F.min("id").alias("component")), "cc-smallest")
+    labels = roots.join(smallest, "root").select("id", "component")
+    return (vertices.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def within_hops(edges: DataFrame, start: str, k: int) -> DataFrame:
@@ -59,8 +66,7 @@ def within_hops(edges: DataFrame, start: str, k: int) -> DataFrame:
     frontier = visited
     for hop in range(1, k + 1):
         keys = frontier.select(F.col("iri").alias("src"))
-        reached = (lookup_join(edges2, keys, ["src"], how="left_semi", salt_cols=["dst"])
-                   .select(F.col("dst").alias("iri")).distinct())
+        reached = edges2.join(keys, "src", "left_semi").select(F.col("dst").alias("iri")).distinct()
         frontier = stage(reached.join(visited, "iri", "left_anti")
                          .withColumn("hops", F.lit(hop)), "bfs-frontier")
         visited = stage(visited.unionByName(frontier), "bfs-visited")
