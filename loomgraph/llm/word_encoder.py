@@ -1,0 +1,62 @@
+"""Token ids of whole texts, with one tokenizer call per new word instead of one per text."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer whose tokens never cross white space.
+
+    Such a tokenizer gives a text the ids of its words in a row, so ids are kept per word.  At
+    most ``max_words`` short words are kept; longer ones are encoded each time.  Strings that
+    look like special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, max_words: int = 400_000, long_word: int = 48) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.max_words, self.long_word = max_words, long_word
+        self.ids = {"": b""}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list(set().union(*split).difference(self.ids)) if split else []
+        if len(self.ids) + len(new) > self.max_words:
+            self.ids = {"": b""}
+            new = list(set().union(*split).difference(self.ids))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        out = [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        for w in new:
+            if len(w) > self.long_word:
+                del self.ids[w]
+        return out
+
+
+_encoders: dict[int, WordEncoder] = {}
+
+
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker for a tokenizer definition, kept between tasks."""
+    key = hash(definition)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(definition)
+    return _encoders[key]
+
+
+def text_chunks(texts: list[str | None], limit: int = 1 << 20) -> list[slice]:
+    """Runs of texts of about ``limit`` characters, so that little is held at once."""
+    cuts, size, start = [], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= limit:
+            cuts.append(slice(start, i + 1))
+            start, size = i + 1, 0
+    return [*cuts, slice(start, len(texts))] if start < len(texts) else cuts
