@@ -94,13 +94,16 @@ class ByteNetwork:
 
     def fit(self, texts: list[bytes], labels: np.ndarray, rounds: int, batch: int = 128,
             rate: float = 0.01, seed: int = 0) -> None:
-        """Train on equally long byte strings with Adam; every position learns the text's label."""
+        """Train on ``rounds`` batches of equally long byte strings with Adam.
+
+        Every position learns the label of its text.
+        """
         symbols = np.frombuffer(b"".join(texts), "u1").reshape(len(texts), -1).T
         rng = np.random.default_rng(seed)
         params = [*self.layers, self.top]
         moments = [{k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()} for p in params]
         units = self.layers[0]["u"].shape[1]
-        for step in range(1, rounds + 1 if texts else 1):
+        for step in range(1, rounds + 1):
             rows = rng.choice(len(texts), min(batch, len(texts)), replace=False)
             x, full = symbols[:, rows], [len(rows)] * len(symbols)
             (ahead, kept_a), (back, kept_b) = (
@@ -180,8 +183,9 @@ def train_network(docs: DataFrame, usable: Column | bool = True, per_language: i
     sample.sort(key=lambda r: (r["part"], r["lang"]))
     languages = sorted({r["lang"] for r in sample})
     network = ByteNetwork(languages)
-    network.fit([bytes(r["part"]) for r in sample],
-                np.array([languages.index(r["lang"]) for r in sample], int), rounds)
+    if sample:
+        network.fit([bytes(r["part"]) for r in sample],
+                    np.array([languages.index(r["lang"]) for r in sample]), rounds)
     return network
 
 
