@@ -2,40 +2,61 @@
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 
+def for_letters(definition: str) -> str:
+    """The definition without the steps that leave a word of letters alone.
+
+    These are the replacement of white space and the split into letters, digits and others.
+    """
+    parts = json.loads(definition)
+    for step, kinds, idle in (("normalizer", "normalizers", r"\s+"), ("pre_tokenizer", "pretokenizers", r"[\p{L}]+")):
+        kept = [x for x in parts[step][kinds] if idle not in x.get("pattern", {}).get("Regex", "")]
+        parts[step][kinds] = kept
+    return json.dumps(parts)
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space.
+    """Encodes texts with a lower-casing tokenizer that splits at white space and between letters,
+    digits and other characters.
 
     Such a tokenizer gives a text the ids of its words in a row, so ids are kept per word.  At
     most ``max_words`` short words are kept; longer ones are encoded each time.  Strings that
     look like special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str, max_words: int = 400_000, long_word: int = 48) -> None:
+    def __init__(self, definition: str, max_words: int = 600_000, long_word: int = 48) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.letters = map(Tokenizer.from_str, (definition, for_letters(definition)))
+        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
         self.max_words, self.long_word = max_words, long_word
         self.ids = {"": b""}
 
+    def learn(self, words: set[str]) -> None:
+        """Keep the ids of new words.  A full stop or comma after a letter is a word of its own."""
+        ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        plain = words.difference(ended).union([w[:-1] for w in ended], ".,").difference(self.ids)
+        letters = [w for w in plain if w.isalpha()]
+        for tokenizer, part in ((self.letters, letters), (self.tokenizer, list(plain.difference(letters)))):
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        self.ids.update((w, self.ids[w[:-1]] + self.ids[w[-1]]) for w in ended)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.ids)) if split else []
-        if len(self.ids) + len(new) > self.max_words:
+        split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
+        if len(self.ids) > self.max_words:
             self.ids = {"": b""}
-            new = list(set().union(*split).difference(self.ids))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = set().union(*split).difference(self.ids)
+        self.learn(new)
         out = [b"".join(map(self.ids.__getitem__, words)) for words in split]
-        for w in new:
-            if len(w) > self.long_word:
-                del self.ids[w]
+        for word in [w for w in new if len(w) > self.long_word]:
+            del self.ids[word]
         return out
 
 
