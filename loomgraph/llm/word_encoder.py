@@ -56,7 +56,8 @@ class WordEncoder:
         self.learn(new)
         out = [b"".join(map(self.ids.__getitem__, words)) for words in split]
         for word in [w for w in new if len(w) > self.long_word]:
-            del self.ids[word]
+            self.ids.pop(word)
+            self.ids.pop(word[:-1], None)
         return out
 
 
