@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.joins import lookup_join, small_table
 from loomgraph.functions.text import count_char, strip
 from loomgraph.model import (BASE_IRI, FOAF_NAME, FOAF_ORGANIZATION, FOAF_PERSON, NAME_TAGS,
                              OWL_SAME_AS, PRUNE_TAGS, RDF_TYPE, SCHEMA_NAME, SILENT_TAGS,
@@ -34,7 +33,7 @@ def select_entities(nodes: DataFrame, registry: DataFrame, base: str = BASE_IRI,
     ids = (elements(nodes).filter(attr("xml:id").isNotNull())
            .select("doc_id", "node_id", attr("xml:id").alias("xml_id")))
     reg = registry.select("xml_id", "class_iri", "link_withheld")
-    found = lookup_join(ids, reg, ["xml_id"], salt_cols=["doc_id", "node_id"])
+    found = ids.join(reg, "xml_id")
     cols = ["doc_id", "node_id", "xml_id", F.concat(F.lit(base), F.col("xml_id")).alias("iri"),
             "class_iri"]
     return found.select(*(cols + (["link_withheld"] if with_flags else [])))
@@ -179,7 +178,7 @@ def extract_fields(descendants: DataFrame, silent_tags: Sequence[str] = SILENT_T
 
 def map_fields(fields: DataFrame, field_vocab: DataFrame, base: str = BASE_IRI) -> DataFrame:
     """Predicate and is_date per field; an unknown key mints base + key, not a date."""
-    vocab = small_table(field_vocab.select("key", F.col("predicate").alias("_pred"),
+    vocab = (field_vocab.select("key", F.col("predicate").alias("_pred"),
                                            F.col("is_date").alias("_date")))
     return (fields.join(vocab, "key", "left")
             .select("doc_id", "entity_node_id", "iri", "node_id", "key", "value",

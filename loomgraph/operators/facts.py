@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.joins import small_table
 from loomgraph.functions.text import mint_iri, strip
 from loomgraph.model import BASE_IRI, RDF_TYPE, TRIPLE_COLUMNS, WHITESPACE, WIKIDATA_ENTITY
 
@@ -42,10 +41,10 @@ def map_facts(facts: DataFrame, phrase_vocab: DataFrame, class_vocab: DataFrame,
     ``reason`` is NULL for a mappable row, whose triple columns are then filled; otherwise
     the triple columns are NULL.
     """
-    phrases = small_table(phrase_vocab.select(F.col("phrase").alias("_p"),
+    phrases = (phrase_vocab.select(F.col("phrase").alias("_p"),
                                               F.col("predicate").alias("_pred"),
                                               F.col("role").alias("_role")))
-    classes = small_table(class_vocab.select(F.col("label").alias("_o"),
+    classes = (class_vocab.select(F.col("label").alias("_o"),
                                              F.col("class_iri").alias("_class")))
     rows = (facts.filter(~_blank(strip("subject")))
             .withColumn("_s", strip("subject"))
@@ -130,7 +129,7 @@ def facts_to_graph(facts, phrase_vocab, class_vocab, base=BASE_IRI,
 def mint_iris(facts, phrase_vocab, base=BASE_IRI) -> DataFrame:
     """Each distinct subject label, and each object label of a link phrase, with its IRI."""
     clean = clean_facts(facts)
-    links = small_table(phrase_vocab.filter(F.col("role") == "link")
+    links = (phrase_vocab.filter(F.col("role") == "link")
                         .select(F.col("phrase").alias("predicate")))
     subjects = clean.select(F.col("subject").alias("label"))
     objects = clean.join(links, "predicate", "left_semi").select(F.col("object").alias("label"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomgraph.functions.components import connected_components, within_hops
-from loomgraph.functions.joins import has_at_most, small_table
 from loomgraph.functions.ranking import global_rank
 from loomgraph.functions.text import escape_turtle_string, percent_encode_iri
 from loomgraph.model import (BASE_IRI, FOAF_NAME, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
@@ -38,9 +37,7 @@ def count_triples(triples: DataFrame) -> DataFrame:
     return distinct_triples(triples).agg(F.count(F.lit(1)).alias("n_triples"))
 
 
-def _prefix_rows(prefixes: DataFrame, limit: int = 10_000) -> list[tuple[str, str]]:
-    if not has_at_most(prefixes, limit):
-        raise ValueError(f"more than {limit} prefixes")
+def _prefix_rows(prefixes: DataFrame) -> list[tuple[str, str]]:
     rows = [(r["prefix"], r["stem"]) for r in prefixes.select("prefix", "stem").collect()]
     return sorted(rows, key=lambda r: (-len(r[1]), r[0]))
 
@@ -93,7 +90,7 @@ def expand_names(df: DataFrame, col: str, prefixes: DataFrame, out: str = "iri")
     """
     term = F.col(col)
     bracketed = term.startswith("<") & term.endswith(">")
-    stems = small_table(prefixes.select(F.col("prefix").alias("_prefix"),
+    stems = (prefixes.select(F.col("prefix").alias("_prefix"),
                                         F.col("stem").alias("_stem")))
     named = df.withColumn("_prefix", F.when(~bracketed & term.contains(":"),
                                             F.substring_index(term, ":", 1)))

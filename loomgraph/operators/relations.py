@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.joins import small_table
 from loomgraph.model import BASE_IRI
 from loomgraph.operators.entities import entity_ids
 from loomgraph.operators.nodes import attr, tei_elements
@@ -28,7 +27,7 @@ def extract_relations(nodes: DataFrame) -> DataFrame:
 
 def map_relations(relations: DataFrame, relation_vocab: DataFrame) -> DataFrame:
     """Relations with a known name, with its predicate and direction."""
-    vocab = small_table(relation_vocab.select("name", "predicate", "reverse"))
+    vocab = (relation_vocab.select("name", "predicate", "reverse"))
     return relations.join(vocab, "name").select(
         "doc_id", "node_id", "name", "active", "passive", "predicate", "reverse")
 
@@ -60,7 +59,7 @@ def orient_relations(resolved: DataFrame, base: str = BASE_IRI, per_document: bo
 def dropped_relations(relations: DataFrame, relation_vocab: DataFrame, entities: DataFrame
                       ) -> DataFrame:
     """Relations that give no edge, with the first reason that applies."""
-    names = small_table(relation_vocab.select("name").withColumn("_known", F.lit(True)))
+    names = (relation_vocab.select("name").withColumn("_known", F.lit(True)))
     act = _ends(entities, "active").withColumn("_a", F.lit(True))
     pas = _ends(entities, "passive").withColumn("_b", F.lit(True))
     rows = (relations.join(names, "name", "left")

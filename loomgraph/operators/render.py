@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.joins import small_table
 from loomgraph.functions.text import escape_html, strip
 from loomgraph.model import BASE_IRI, FOAF_PERSON, TEI_NS
 from loomgraph.operators.nodes import attr, elements, tei_elements
@@ -48,7 +47,7 @@ def select_body(nodes: DataFrame, with_attrs: bool = False) -> DataFrame:
 
 
 def _rules(render_rules: DataFrame) -> DataFrame:
-    return small_table(render_rules.dropDuplicates(["tag", "type"])
+    return (render_rules.dropDuplicates(["tag", "type"])
                        .select("tag", F.col("type").alias("rule_type"), "html_tag", "css_class"))
 
 

@@ -11,7 +11,8 @@ A load compares each delivery with the current revision from earlier loads and k
 newer ones, so an older revision arriving late, or an exact redelivery, changes nothing.
 Only the load's own partitions are written, by overwrite, and a load counts once its
 ``applied`` row exists: rerunning a load, or resuming after a stop mid-load, gives the same
-state.  The current graph takes, per document, the triples of its latest applied load.
+state.  The current graph takes, per document, the triples of its latest revision,
+whatever order the loads came in.
 Writes are proportional to the load; reads of earlier state touch only the key columns.
 """
 
@@ -79,7 +80,7 @@ class DocumentGraphStore:
         nodes = shred_documents(winners.select("doc_id", "xml"), keep_text_rows=False)
         triples = document_triples(nodes, self.mapping)
         out = f"{self.root}/{{}}/load={load}"
-        quarantine_documents(winners).write.mode("overwrite").parquet(out.format("quarantine"))
+        quarantine_documents(deliveries).write.mode("overwrite").parquet(out.format("quarantine"))
         triples.write.mode("overwrite").parquet(out.format("triples"))
         (winners.select("doc_id", "received_at", "has_xml", "xml", "batch_date")
          .write.mode("overwrite").parquet(out.format("revisions")))
@@ -90,7 +91,7 @@ class DocumentGraphStore:
 
     def document_triples(self) -> DataFrame:
         """``(doc_id, triple)`` of the current revision of every document."""
-        latest = self._revisions().groupBy("doc_id").agg(F.max("load").alias("load"))
+        latest = self._revisions().groupBy("doc_id").agg(F.max_by("load", _key()).alias("load"))
         trip = self._log("triples", TRIPLES)
         return trip.join(latest, ["doc_id", "load"], "left_semi").drop("load")
 
@@ -99,5 +100,5 @@ class DocumentGraphStore:
         return self.document_triples().select(*TRIPLE_COLUMNS).distinct()
 
     def quarantine(self) -> DataFrame:
-        """Current revisions that could not be processed, with their load."""
+        """Deliveries that could not be processed, with their load."""
         return self._log("quarantine", QUARANTINE).join(self.applied_loads(), "load", "left_semi")

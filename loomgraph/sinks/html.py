@@ -12,7 +12,8 @@ def write_html(pages: DataFrame, path: str) -> None:
     Pages are clustered by doc_id, so each document's folder holds exactly one file.
     """
     (pages.select("doc_id", "html").repartition("doc_id")
-     .write.mode("overwrite").partitionBy("doc_id").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("doc_id").text(path))
 
 
 def read_html(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ record is the header; later empty lines are skipped.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,9 +27,13 @@ def parse_csv_text(text: str) -> tuple[list[str] | None, list[tuple]]:
     import csv
     import io
 
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records = (r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r)
+    csv.field_size_limit(sys.maxsize)
+    text = text.removeprefix("\ufeff")
+    # Only LF and CRLF end a line, but the reader also takes a lone CR for an end.  A character
+    # that the text does not hold stands in for it meanwhile.
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    lines = io.StringIO(re.sub(r"\r(?!\n)", stand_in, text), newline="")
+    records = ([v.replace(stand_in, "\r") for v in r] for r in csv.reader(lines, strict=False) if r)
     header = next(records, [])
     position = {name: i for i, name in enumerate(header)}
     missing = [n for n in REQUIRED if n not in position]
@@ -42,15 +48,12 @@ def parse_csv_text(text: str) -> tuple[list[str] | None, list[tuple]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):  # one file's rows at a time
         paths = batch.column("file_path").to_pylist()
         texts = batch.column("csv_text").to_pylist()
         cols: list[list] = [[] for _ in range(6)]
         for path, text in zip(paths, texts):
-            try:
-                missing, rows = parse_csv_text(text or "")
-            except Exception:
-                missing, rows = ["unreadable"], []
+            missing, rows = parse_csv_text(text or "")
             if missing:
                 for c, v in zip(cols, (path, None, None, None, None, ",".join(sorted(missing)))):
                     c.append(v)

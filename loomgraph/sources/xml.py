@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ REASON_MISSING = "missing"
 REASON_DOCTYPE = "doctype"
 REASON_MALFORMED = "malformed"
 _DOCTYPE = re.compile(r"<!DOCTYPE\b")
+_QUOTED = re.compile(r"(?s)<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)")  # comments and CDATA sections
 _ROWS_PER_BATCH = 50_000
 
 
@@ -123,7 +125,7 @@ def problem(xml: str | None) -> str | None:
     except DoctypeRefused:
         return REASON_DOCTYPE
     except Exception:
-        return REASON_DOCTYPE if _DOCTYPE.search(xml) else REASON_MALFORMED
+        return REASON_DOCTYPE if _DOCTYPE.search(_QUOTED.sub("", xml)) else REASON_MALFORMED
     return None
 
 
@@ -165,7 +167,7 @@ def _shredder(keep_text_rows: bool):
                     continue
                 try:
                     nodes = shred(xml, keep_text_rows)
-                except Exception:
+                except (DoctypeRefused, ExpatError):
                     continue
                 out.extend((doc_id,) + n for n in nodes)
                 if len(out) >= _ROWS_PER_BATCH:
