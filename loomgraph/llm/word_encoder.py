@@ -9,15 +9,18 @@ from array import array
 from tokenizers import Tokenizer
 
 
-def for_letters(definition: str) -> str:
+def for_letters(definition: str, ascii_only: bool) -> str:
     """The definition without the steps that leave a word of letters alone.
 
-    These are the replacement of white space and the split into letters, digits and others.
+    These are the replacement of white space and the split into letters, digits and others; for
+    lower-case ASCII words it is all normalisation.
     """
     parts = json.loads(definition)
     for step, kinds, idle in (("normalizer", "normalizers", r"\s+"), ("pre_tokenizer", "pretokenizers", r"[\p{L}]+")):
         kept = [x for x in parts[step][kinds] if idle not in x.get("pattern", {}).get("Regex", "")]
         parts[step][kinds] = kept
+    if ascii_only:
+        parts["normalizer"] = None
     return json.dumps(parts)
 
 
@@ -32,8 +35,9 @@ class WordEncoder:
 
     def __init__(self, definition: str, max_words: int = 600_000, long_word: int = 48) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.letters = map(Tokenizer.from_str, (definition, for_letters(definition)))
-        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
+        self.tokenizer, self.letters, self.ascii_letters = map(Tokenizer.from_str, (
+            definition, for_letters(definition, False), for_letters(definition, True)))
+        self.tokenizer.encode_special_tokens = True
         self.max_words, self.long_word = max_words, long_word
         self.ids = {"": b""}
 
@@ -41,8 +45,11 @@ class WordEncoder:
         """Keep the ids of new words.  A full stop or comma after a letter is a word of its own."""
         ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
         plain = words.difference(ended).union([w[:-1] for w in ended], ".,").difference(self.ids)
-        letters = [w for w in plain if w.isalpha()]
-        for tokenizer, part in ((self.letters, letters), (self.tokenizer, list(plain.difference(letters)))):
+        letters = {w for w in plain if w.isalpha()}
+        ascii_letters = {w for w in letters if w.isascii()}
+        for tokenizer, part in ((self.ascii_letters, list(ascii_letters)),
+                                (self.letters, list(letters - ascii_letters)),
+                                (self.tokenizer, list(plain - letters))):
             found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
         self.ids.update((w, self.ids[w[:-1]] + self.ids[w[-1]]) for w in ended)
