@@ -177,7 +177,7 @@ def train_network(docs: DataFrame, usable: Column | bool = True, per_language: i
     times = F.floor(F.lit(SEGMENT) / F.octet_length("text")).cast("int") + 1
     body = F.encode(F.repeat("text", times), "utf-8")
     at = F.pmod(F.xxhash64("text"), F.octet_length(body) - SEGMENT + 1).cast("int") + 1
-    sample = (rows.join(counts, "lang")
+    sample = (rows.join(F.broadcast(counts), "lang")  # one row per language
               .filter(F.pmod(F.xxhash64("doc_id"), F.col("n")) < per_language)
               .select("lang", F.substring(body, at, SEGMENT).alias("part")).collect())
     sample.sort(key=lambda r: (r["part"], r["lang"]))
