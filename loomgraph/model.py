@@ -26,6 +26,10 @@ FOAF_PERSON = "http://xmlns.com/foaf/0.1/Person"
 FOAF_ORGANIZATION = "http://xmlns.com/foaf/0.1/Organization"
 WIKIDATA_ENTITY = "http://www.wikidata.org/entity/"
 XSD = "http://www.w3.org/2001/XMLSchema#"
+# A language-tagged string has this datatype, followed by its lower-case tag.
+LANGUAGE = "https://www.w3.org/ns/i18n#"
+# A blank node read from a file becomes an IRI that starts with this.
+GENID = "http://example.org/.well-known/genid/"
 XSD_DATE = XSD + "date"
 XSD_GYEAR = XSD + "gYear"
 

@@ -35,7 +35,7 @@ def test_a_long_chain_is_one_component(spark):
     (r'"a\"^^b"', 'a"^^b'),
     (r'"""ends in \""""', 'ends in "'),
     (r'"""x\""""^^<http://example.org/t>', 'x"'),
-    (r'"""x\""""@en', None),
+    (r'"""x\""""@en', 'x"'),
     ('" .', None),
     (r'"\uD83D\uDE00"', None),
 ])
