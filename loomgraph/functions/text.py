@@ -40,6 +40,11 @@ def escape_html(col: Column) -> Column:
     return F.replace(out, F.lit(">"), F.lit("&gt;"))
 
 
+def escape_attribute(col: Column) -> Column:
+    """Escape a value for a double-quoted HTML attribute."""
+    return F.replace(escape_html(col), F.lit('"'), F.lit("&quot;"))
+
+
 def escape_turtle_string(col: Column) -> Column:
     """Escape backslash, double quote, line feed and carriage return for a quoted literal."""
     out = F.replace(col, F.lit("\\"), F.lit("\\\\"))

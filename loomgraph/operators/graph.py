@@ -6,6 +6,8 @@ followed by one distinct, whose partial aggregation removes repeats before the s
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from loomgraph.functions.components import connected_components, within_hops
 from loomgraph.functions.ranking import global_rank
 from loomgraph.functions.text import escape_turtle_string, percent_encode_iri
 from loomgraph.model import (BASE_IRI, FOAF_NAME, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
-                             TRIPLE_COLUMNS, WIKIDATA_ENTITY, XSD)
+                             TRIPLE_COLUMNS, WIKIDATA_ENTITY, XSD, XSD_DATE, XSD_GYEAR)
 
 # A prefixed name's local part: letters of any script, digits, '_' and '-', not first '-'.
 LOCAL_NAME = r"^[\p{L}\p{Nd}_][\p{L}\p{Nd}_-]*$"
@@ -171,20 +173,24 @@ def graph_edges(triples: DataFrame, base: str = BASE_IRI) -> DataFrame:
             .select(F.col("subject").alias("src"), "predicate", F.col("object").alias("dst")))
 
 
+def subject_names(triples: DataFrame) -> DataFrame:
+    """``(iri, name)``: the smallest name literal of every subject that has one."""
+    return (triples.filter((F.col("object_kind") == "literal")
+                           & F.col("predicate").isin(FOAF_NAME, SCHEMA_NAME))
+            .groupBy(F.col("subject").alias("iri")).agg(F.min("object").alias("name")))
+
+
 def graph_vertices(triples: DataFrame, edges: DataFrame) -> DataFrame:
     """Subjects and edge endpoints with their smallest name and class and their degrees."""
     t = distinct_triples(triples)
     ids = (t.select(F.col("subject").alias("iri"))
            .unionByName(edges.select(F.col("src").alias("iri")))
            .unionByName(edges.select(F.col("dst").alias("iri"))).distinct())
-    names = (t.filter((F.col("object_kind") == "literal")
-                      & F.col("predicate").isin(FOAF_NAME, SCHEMA_NAME))
-             .groupBy(F.col("subject").alias("iri")).agg(F.min("object").alias("name")))
     classes = (t.filter(F.col("predicate") == RDF_TYPE)
                .groupBy(F.col("subject").alias("iri")).agg(F.min("object").alias("class_iri")))
     out_deg = edges.groupBy(F.col("src").alias("iri")).agg(F.count(F.lit(1)).alias("out_degree"))
     in_deg = edges.groupBy(F.col("dst").alias("iri")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return (ids.join(names, "iri", "left").join(classes, "iri", "left")
+    return (ids.join(subject_names(t), "iri", "left").join(classes, "iri", "left")
             .join(out_deg, "iri", "left").join(in_deg, "iri", "left")
             .select("iri", "name", "class_iri",
                     F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
@@ -213,6 +219,88 @@ def sameas_clusters(triples: DataFrame) -> DataFrame:
                     "cluster_size"))
 
 
+def identical_entities(triples: DataFrame, base: str = BASE_IRI) -> DataFrame:
+    """``(iri, fused)``: entities that owl:sameAs links declare identical, with the one IRI that
+    stands for them all: the shortest of the cluster, then the smallest.  That IRI itself and
+    entities without such links are not listed."""
+    members = sameas_clusters(triples).filter(F.col("iri").startswith(base)).select("iri", "cluster")
+    chosen = members.groupBy("cluster").agg(
+        F.min(F.struct(F.char_length("iri").alias("n"), "iri")).alias("best"))
+    return (members.join(chosen, "cluster").select("iri", F.col("best.iri").alias("fused"))
+            .filter("iri != fused"))
+
+
+def fuse_entities(triples: DataFrame, identical: DataFrame) -> DataFrame:
+    """Replace subjects and IRI objects by the IRIs that ``identical`` (iri, fused) gives.
+
+    Names, classes and dates of fused entities are all kept.  sameAs links from an entity to
+    itself say nothing and go.
+    """
+    subjects = identical.select(F.col("iri").alias("subject"), F.col("fused").alias("_s"))
+    objects = identical.select(F.col("iri").alias("object"), F.lit("iri").alias("object_kind"),
+                               F.col("fused").alias("_o"))
+    fused = (triples.join(subjects, "subject", "left").join(objects, ["object", "object_kind"], "left")
+             .withColumn("subject", F.coalesce("_s", "subject"))
+             .withColumn("object", F.coalesce("_o", "object")))
+    empty = ((F.col("predicate") == OWL_SAME_AS) & (F.col("object_kind") == "iri")
+             & (F.col("subject") == F.col("object")))
+    return distinct_triples(fused.filter(~empty))
+
+
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Triples in exactly one of two graphs: ``change`` is 'added' or 'removed'."""
+    both = (old.select(*TRIPLE_COLUMNS, F.lit(-1).alias("_side"))
+            .unionByName(new.select(*TRIPLE_COLUMNS, F.lit(1).alias("_side"))))
+    sides = both.groupBy(*TRIPLE_COLUMNS).agg(F.min("_side").alias("_min"), F.max("_side").alias("_max"))
+    return (sides.filter("_min = _max")
+            .select(F.when(F.col("_max") == 1, "added").otherwise("removed").alias("change"),
+                    *TRIPLE_COLUMNS))
+
+
+def entity_timeline(triples: DataFrame) -> DataFrame:
+    """Dated statements with the year, month and day that their value names.
+
+    A value is ``YYYY``, ``YYYY-MM`` or ``YYYY-MM-DD`` with an optional minus sign for years
+    before 0.  Any other value, or a month or day that the Gregorian calendar lacks, gives NULLs.
+    """
+    part = lambda i: F.regexp_extract(
+        "object", r"\A(-?[0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?\z", i).try_cast("int")
+    y, m, d = F.col("_y"), F.col("_m"), F.col("_d")
+    leap = (y % 4 == 0) & ((y % 100 != 0) | (y % 400 == 0))
+    days = (F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31))
+    real = (m.isNull() | m.between(1, 12)) & (d.isNull() | d.between(1, days))
+    dated = (distinct_triples(triples).filter(F.col("datatype").isin(XSD_DATE, XSD_GYEAR))
+             .withColumn("_y", part(1)).withColumn("_m", part(2)).withColumn("_d", part(3)))
+    names = subject_names(triples).withColumnRenamed("iri", "subject")
+    return dated.join(names, "subject", "left").select(
+        "subject", "name", "predicate", "object", "datatype", F.when(real, y).alias("year"),
+        F.when(real, m).alias("month"), F.when(real, d).alias("day"))
+
+
+def choose_prefixes(bindings: DataFrame) -> DataFrame:
+    """``(prefix, stem, n_files)``: one stem per prefix and a prefix for every stem.
+
+    ``bindings`` holds distinct (file_path, prefix, stem).  A prefix keeps the stem that most
+    files bind it to.  A stem left without one gets its most frequent prefix (``ns`` for the
+    empty one) with the smallest free number.  Each choice depends on those before it, so the
+    Spark driver makes them, from one row per distinct binding: vocabulary, not graph data.
+    """
+    files = dict(bindings.select("file_path", "stem").distinct().groupBy("stem").count().collect())
+    counts = bindings.groupBy("prefix", "stem").count().collect()
+    by_use = sorted(counts, key=lambda r: (-r["count"], r["stem"], r["prefix"]))
+    chosen: dict[str, str] = {}
+    favourite: dict[str, str] = {}
+    for row in by_use:
+        chosen.setdefault(row["prefix"], row["stem"])
+        favourite.setdefault(row["stem"], row["prefix"])
+    for stem in sorted(files.keys() - set(chosen.values())):
+        name = favourite[stem] or "ns"
+        chosen[next(f"{name}{i}" for i in itertools.count(1) if f"{name}{i}" not in chosen)] = stem
+    return bindings.sparkSession.createDataFrame(
+        [(prefix, stem, files[stem]) for prefix, stem in sorted(chosen.items())],
+        "prefix string, stem string, n_files bigint")
+
+
 def entity_neighbourhood(edges: DataFrame, start: str, k: int = 2) -> DataFrame:
     """Vertices within ``k`` undirected hops of ``start``, with the hop count."""
     return within_hops(edges, start, k).select("iri", F.col("hops").cast("int").alias("hops"))

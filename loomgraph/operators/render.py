@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.functions.text import escape_html, strip
+from loomgraph.functions.text import escape_attribute, escape_html, strip
 from loomgraph.model import BASE_IRI, FOAF_PERSON, TEI_NS
 from loomgraph.operators.nodes import attr, elements, tei_elements
 
@@ -92,32 +92,80 @@ def _surfaces(body: DataFrame, mentions: DataFrame) -> DataFrame:
                     F.array_join(F.transform("runs", lambda r: r["text"]), "").alias("surface")))
 
 
-def classify_mentions(body: DataFrame, render_rules: DataFrame) -> DataFrame:
-    """Inline elements matching a span rule, with target and surface text.
+def mention_elements(body: DataFrame, render_rules: DataFrame) -> DataFrame:
+    """Inline elements matching a span rule, with target and ancestors.
 
     ``body`` must carry ``attrs`` and ``path_ids`` (``select_body(nodes, with_attrs=True)``).
     """
-    spans = (ruled_elements(body, render_rules).filter(F.col("html_tag") == "span")
-             .select("doc_id", "node_id", "tag", "css_class",
-                     F.regexp_replace(F.coalesce(attr("ref"), attr("ana")), "^#+", "")
-                     .alias("target")))
+    return (ruled_elements(body, render_rules).filter(F.col("html_tag") == "span")
+            .select("doc_id", "node_id", "tag", "css_class",
+                    F.regexp_replace(F.coalesce(attr("ref"), attr("ana")), "^#+", "")
+                    .alias("target"), "path_ids"))
+
+
+def classify_mentions(body: DataFrame, render_rules: DataFrame) -> DataFrame:
+    """The mention elements of ``body`` with target and surface text."""
+    spans = mention_elements(body, render_rules)
     return (spans.join(_surfaces(body, spans), ["doc_id", "node_id"], "left")
             .select("doc_id", "node_id", "tag", "css_class", "target",
                     F.coalesce(F.col("surface"), F.lit("")).alias("surface")))
 
 
-def render_body(nodes: DataFrame, render_rules: DataFrame) -> DataFrame:
-    """``(doc_id, body_html)`` for every parsed document; '' when it has no body."""
+def entity_cooccurrence(body: DataFrame, mentions: DataFrame, registry: DataFrame,
+                        base: str = BASE_IRI) -> DataFrame:
+    """Pairs of registered entities mentioned in one paragraph, with how many paragraphs and
+    documents do so.
+
+    A mention belongs to the nearest TEI paragraph around it.  Repeats within a paragraph are
+    removed before pairs are formed, and pairs are counted per document first.
+    """
+    paragraphs = tei_elements(body, ["p"]).select("doc_id", F.col("node_id").alias("p_id"))
+    known = (mentions.join(registry.select(F.col("xml_id").alias("target")), "target", "left_semi")
+             .select("doc_id", "node_id", "target", F.explode("path_ids").alias("p_id")))
+    placed = (known.join(paragraphs, ["doc_id", "p_id"]).groupBy("doc_id", "node_id", "target")
+              .agg(F.max("p_id").alias("p_id")).select("doc_id", "p_id", "target").distinct())
+    a = placed.withColumnRenamed("target", "a")
+    b = placed.withColumnRenamed("target", "b")
+    per_document = (a.join(b, ["doc_id", "p_id"]).filter("a < b").groupBy("a", "b", "doc_id")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (per_document.groupBy("a", "b")
+            .agg(F.sum("n").alias("n_paragraphs"), F.count(F.lit(1)).alias("n_documents"))
+            .select(F.concat(F.lit(base), "a").alias("entity_a"),
+                    F.concat(F.lit(base), "b").alias("entity_b"), "n_paragraphs", "n_documents"))
+
+
+def outermost_links(mentions: DataFrame, linked: DataFrame) -> DataFrame:
+    """``(doc_id, node_id, href)`` of the linked mentions that lie in no other linked mention."""
+    links = linked.filter(F.col("href").isNotNull()).select("doc_id", "node_id", "href")
+    around = links.select("doc_id", F.col("node_id").alias("outer_id"))
+    inside = (mentions.select("doc_id", "node_id", F.explode("path_ids").alias("outer_id"))
+              .join(around, ["doc_id", "outer_id"], "left_semi"))
+    return links.join(inside, ["doc_id", "node_id"], "left_anti")
+
+
+def render_body(nodes: DataFrame, render_rules: DataFrame, links: DataFrame | None = None
+                ) -> DataFrame:
+    """``(doc_id, body_html)`` for every parsed document; '' when it has no body.
+
+    With ``links(doc_id, node_id, href)`` the content of those elements becomes a link.
+    """
     body = select_body(nodes, with_attrs=True)
     ruled = ruled_elements(body, render_rules)
+    link_open = link_close = F.lit("")
+    if links is not None:
+        ruled = ruled.join(links, ["doc_id", "node_id"], "left")
+        is_link = F.col("href").isNotNull()
+        link_open = F.when(is_link, F.concat(F.lit('<a href="'), escape_attribute(F.col("href")),
+                                             F.lit('">'))).otherwise("")
+        link_close = F.when(is_link, "</a>").otherwise("")
     cls = F.when(F.col("css_class").isNotNull(),
                  F.concat(F.lit(' class="'), F.col("css_class"), F.lit('"'))).otherwise(F.lit(""))
     opens = ruled.select("doc_id", F.col("node_id").alias("k1"), F.lit(0).alias("k2"),
                          F.lit(0).alias("k3"),
-                         F.concat(F.lit("<"), F.col("html_tag"), cls, F.lit(">")).alias("tok"))
+                         F.concat(F.lit("<"), F.col("html_tag"), cls, F.lit(">"), link_open).alias("tok"))
     closes = ruled.select("doc_id", F.col("end_id").alias("k1"), F.lit(1).alias("k2"),
                           (-F.col("depth")).alias("k3"),
-                          F.concat(F.lit("</"), F.col("html_tag"), F.lit(">")).alias("tok"))
+                          F.concat(link_close, F.lit("</"), F.col("html_tag"), F.lit(">")).alias("tok"))
     texts = body.filter(F.col("kind") == "text").select(
         "doc_id", F.col("node_id").alias("k1"), F.lit(0).alias("k2"), F.lit(0).alias("k3"),
         escape_html(F.col("text")).alias("tok"))
@@ -166,6 +214,33 @@ def render_pages(bodies: DataFrame) -> DataFrame:
                          .alias("html"))
 
 
+def _page_table(rows: DataFrame, order: str, caption: str, cells: dict) -> DataFrame:
+    """``(doc_id, table)``: one HTML table per document, a row per row of ``rows``."""
+    head = "".join(f"<th>{title}</th>" for title in cells)
+    line = F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), escape_html(F.coalesce(value, F.lit(""))),
+                                              F.lit("</td>")) for value in cells.values()], F.lit("</tr>\n"))
+    return (rows.groupBy("doc_id")
+            .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"), line.alias("line"))))
+                 .alias("lines"))
+            .select("doc_id", F.concat(F.lit(f"<table>\n<caption>{caption}</caption>\n<tr>{head}</tr>\n"),
+                                       F.array_join(F.transform("lines", lambda r: r["line"]), ""),
+                                       F.lit("</table>\n")).alias("table")))
+
+
+def render_linked_pages(bodies: DataFrame, index: DataFrame, relations: DataFrame) -> DataFrame:
+    """Pages with the document's entity index and relations table below the body."""
+    entities = _page_table(index, "xml_id", "Entities", {
+        "Name": F.col("name"), "Class": F.col("class_iri"),
+        "Identifiers": F.array_join("identifiers", ", ")}).withColumnRenamed("table", "entities")
+    related = _page_table(relations, "node_id", "Relations", {
+        "Entity": F.col("active_name"), "Relation": F.col("name"),
+        "Related entity": F.col("passive_name")}).withColumnRenamed("table", "related")
+    return (bodies.join(entities, "doc_id", "left").join(related, "doc_id", "left")
+            .select("doc_id", "body_html", F.concat(
+                F.lit(PAGE_HEAD), F.col("body_html"), F.lit("\n"), F.coalesce("entities", F.lit("")),
+                F.coalesce("related", F.lit("")), F.lit(PAGE_TAIL)).alias("html")))
+
+
 def entity_index(nodes: DataFrame, named: DataFrame) -> DataFrame:
     """Per document and id: name and class of its first element and all authority ids."""
     first = (named.groupBy("doc_id", "xml_id")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomgraph.model import TRIPLE_COLUMNS
+from loomgraph.operators import entities as E
 from loomgraph.operators import facts as FX
 from loomgraph.operators import graph as G
+from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
 from loomgraph.plans.documents import DocumentMapping, document_graph, shred_documents
 from loomgraph.session import stage
@@ -18,7 +20,8 @@ from loomgraph.sinks.html import read_html, write_html
 from loomgraph.sinks.turtle import write_turtle
 from loomgraph.sources.csv_files import (as_fact_rows, parse_fact_files, rejected_fact_files,
                                          scan_csv_facts)
-from loomgraph.sources.turtle import parse_turtle, read_turtle_folder
+from loomgraph.sources.files import read_text_files
+from loomgraph.sources.turtle import parse_turtle, parse_turtle_prefixes, read_turtle_folder
 from loomgraph.sources.xml import current_documents, quarantine_documents
 
 
@@ -79,6 +82,55 @@ def combine_exports(files: DataFrame, prefixes: DataFrame, out: str,
     return merged
 
 
+def merge_source_prefixes(files: DataFrame, out: str) -> DataFrame:
+    """Merge Turtle files and export the merge under the prefixes that the files bind.
+
+    Returns the prefix table of the export.
+    """
+    triples, rejected, bindings = parse_turtle_prefixes(files)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    prefixes = _write(G.choose_prefixes(bindings), f"{out}/prefixes")
+    write_turtle(triples, f"{out}/turtle", prefixes, declare_all=True)
+    return prefixes
+
+
+def folder_to_graph(spark: SparkSession, folder: str, mapping: DocumentMapping,
+                    fact_mapping: FactMapping, prefixes: DataFrame, out: str) -> DataFrame:
+    """Turn the XML documents and fact CSV files below ``folder`` into one distinct graph.
+
+    Every ``.xml`` file is one document.  Files that cannot be read and fact rows that cannot be
+    mapped are listed below ``out`` with the reason; the graph is also written as Turtle.
+    """
+    documents = read_text_files(spark, folder, "*.xml").select(
+        F.col("path").alias("doc_id"), F.col("text").alias("xml"), F.col("modified").alias("received_at"))
+    quarantine_documents(documents).write.mode("overwrite").parquet(f"{out}/quarantine")
+    nodes = shred_documents(documents.select("doc_id", "xml"), keep_text_rows=False)
+    tables = read_text_files(spark, folder, "*.csv").select(
+        F.col("path").alias("file_path"), F.col("text").alias("csv_text"))
+    facts = fact_files_to_graph(tables, fact_mapping, f"{out}/facts")
+    merged = _write(G.merge_graphs(document_graph(nodes, mapping), facts), f"{out}/triples")
+    write_turtle(merged, f"{out}/turtle", prefixes)
+    return merged
+
+
+def publish_linked_pages(tei_docs: DataFrame, render_rules: DataFrame, mapping: DocumentMapping,
+                         out: str) -> DataFrame:
+    """Pages whose mentions link to Wikidata, with an entity index and a relations table."""
+    nodes = shred_documents(current_documents(tei_docs), keep_text_rows=True)
+    entities = E.select_entities(nodes, mapping.registry, mapping.base, with_flags=True)
+    named = E.resolve_names(nodes, entities)
+    mentions = H.mention_elements(H.select_body(nodes, with_attrs=True), render_rules)
+    linked = H.link_mentions(mentions, entities, E.wikidata_links(nodes, E.linkable_entities(entities)),
+                             mapping.base)
+    relations = R.resolve_endpoints(
+        R.map_relations(R.extract_relations(nodes), mapping.relation_vocab), entities)
+    bodies = H.render_body(nodes, render_rules, H.outermost_links(mentions, linked))
+    pages = _write(H.render_linked_pages(bodies, H.entity_index(nodes, named),
+                                         H.relations_table(relations, named)), f"{out}/pages")
+    write_html(pages, f"{out}/html")
+    return pages
+
+
 def read_back_turtle(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Triples and rejects of every Turtle file written below ``path``."""
     return parse_turtle(read_turtle_folder(spark, path))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomgraph.functions.pagerank import pagerank
 from loomgraph.model import BASE_IRI, ENTITY_TAGS, NODE_COLUMNS, TRIPLE_COLUMNS
 from loomgraph.operators import entities as E
 from loomgraph.operators import facts as FX
@@ -313,6 +314,19 @@ def unresolved_mentions(spark, data_dir):
     return H.unresolved_mentions(mentions, E.select_entities(nodes, registry), registry)
 
 
+def entity_cooccurrence(spark, data_dir):
+    """Registered entities that documents mention together in one paragraph."""
+    body = _body(spark, data_dir)
+    mentions = H.mention_elements(body, _t(spark, data_dir, "render_rules"))
+    return H.entity_cooccurrence(body, mentions, _t(spark, data_dir, "entity_registry"))
+
+
+def publish_linked_pages(spark, data_dir):
+    """Pages with linked mentions, an entity index and a relations table, one file each."""
+    return P.publish_linked_pages(_t(spark, data_dir, "tei_docs"), _t(spark, data_dir, "render_rules"),
+                                  _mapping(spark, data_dir), fresh_path(spark, "linked-pages"))
+
+
 def link_mentions(spark, data_dir):
     """Body mentions with the Wikidata IRI of the entity they point at."""
     nodes = current_nodes(spark, data_dir, keep_text_rows=True)
@@ -431,6 +445,12 @@ def combine_exports(spark, data_dir):
                              _t(spark, data_dir, "prefix_map"), fresh_path(spark, "combine"))
 
 
+def merge_source_prefixes(spark, data_dir):
+    """Prefix lines of the merged exports, taken from the files; also writes that export."""
+    return P.merge_source_prefixes(_t(spark, data_dir, "turtle_exports"),
+                                   fresh_path(spark, "merge-prefixes"))
+
+
 def compact_iris(spark, data_dir):
     """Each merged export triple with its terms in short Turtle form."""
     return G.compact_iris(_combined(spark, data_dir), _t(spark, data_dir, "prefix_map"))
@@ -559,7 +579,37 @@ def approx_subjects_per_class(spark, data_dir):
     return G.approx_subjects_per_class(_merged(spark, data_dir))
 
 
-def flagship(spark, data_dir):
-    """The merged knowledge graph, the library's main product."""
-    return build_knowledge_graph(spark, data_dir)
+def entity_pagerank(spark, data_dir):
+    """How central every entity is in the merged graph's network of links."""
+    merged = _merged(spark, data_dir)
+    edges = stage(G.graph_edges(merged), "edges")
+    vertices = G.graph_vertices(merged, edges).select(F.col("iri").alias("id"))
+    return pagerank(vertices, edges).withColumnRenamed("id", "iri")
+
+
+def entity_timeline(spark, data_dir):
+    """Dated statements of the merged graph with the year, month and day they name."""
+    return G.entity_timeline(_merged(spark, data_dir))
+
+
+def fuse_identical_entities(spark, data_dir):
+    """The merged graph with one IRI per real thing; also writes the replaced IRIs."""
+    merged = _merged(spark, data_dir)
+    return G.fuse_entities(merged, stage(G.identical_entities(merged), "replaced-iris"))
+
+
+def graph_release_changes(spark, data_dir, since: str = "2026-05-01 00:00:00+00:00"):
+    """Triples of the merged graph added or removed by what was delivered from ``since`` on."""
+    moment = F.lit(since).cast("timestamp")
+    deliveries, facts = _t(spark, data_dir, "tei_docs"), _t(spark, data_dir, "fact_rows")
+    mapping, out = _mapping(spark, data_dir), fresh_path(spark, "releases")
+
+    def release(name, docs, rows):
+        return G.merge_graphs(
+            P.tei_to_graph(docs, mapping, f"{out}/{name}/documents"),
+            P.facts_to_graph(rows, _fact_mapping(spark, data_dir), f"{out}/{name}/facts"))
+
+    old = release("old", deliveries.filter(F.col("received_at") < moment),
+                  facts.filter(F.col("loaded_at") < moment))
+    return G.graph_changes(old, release("new", deliveries, facts))
 
