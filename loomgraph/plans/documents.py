@@ -37,7 +37,8 @@ def shred_documents(docs: DataFrame, keep_text_rows: bool = True) -> DataFrame:
     """Parse ``docs(doc_id, xml)`` once and stage the node table clustered by doc_id.
 
     Every tree step joins on doc_id, so clustering the staged table lets those joins and
-    groupings run without another shuffle of the nodes.
+    groupings run without another shuffle of the nodes.  Pass ``docs`` partitioned by doc_id,
+    as an aggregation on it leaves them: then every bucket is one file.
     """
     return stage_clustered(scan_xml_nodes(docs, keep_text_rows), "nodes", "doc_id")
 

@@ -15,7 +15,7 @@ from loomgraph.operators import graph as G
 from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
 from loomgraph.plans.documents import DocumentMapping, document_graph, shred_documents
-from loomgraph.session import stage
+from loomgraph.session import stage, temporary_stages
 from loomgraph.sinks.html import read_html, write_html
 from loomgraph.sinks.turtle import write_turtle
 from loomgraph.sources.csv_files import (as_fact_rows, parse_fact_files, rejected_fact_files,
@@ -38,6 +38,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@temporary_stages()
 def tei_to_graph(tei_docs: DataFrame, mapping: DocumentMapping, out: str) -> DataFrame:
     """Quarantine bad deliveries, keep current revisions, write the document graph."""
     quarantine_documents(tei_docs).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -65,6 +66,7 @@ def facts_to_graph(facts: DataFrame, mapping: FactMapping, out: str,
     return _write(triples, f"{out}/triples")
 
 
+@temporary_stages()
 def fact_files_to_graph(files: DataFrame, mapping: FactMapping, out: str) -> DataFrame:
     """Read each CSV file by header name, list rejected files and rows, write the triples."""
     parsed = stage(parse_fact_files(files), "parsed-csv")
@@ -72,16 +74,18 @@ def fact_files_to_graph(files: DataFrame, mapping: FactMapping, out: str) -> Dat
     return facts_to_graph(as_fact_rows(scan_csv_facts(parsed)), mapping, out)
 
 
+@temporary_stages()
 def combine_exports(files: DataFrame, prefixes: DataFrame, out: str,
                     n_files: int | None = None) -> DataFrame:
     """Merge the graphs of all accepted Turtle files and export the merge as Turtle."""
     triples, rejected = parse_turtle(files, staged=True)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     merged = _write(G.distinct_triples(triples), f"{out}/triples")
-    write_turtle(merged, f"{out}/turtle", prefixes, n_files)
+    write_turtle(merged, f"{out}/turtle", prefixes, n_files, distinct=True)
     return merged
 
 
+@temporary_stages()
 def merge_source_prefixes(files: DataFrame, out: str) -> DataFrame:
     """Merge Turtle files and export the merge under the prefixes that the files bind.
 
@@ -94,6 +98,7 @@ def merge_source_prefixes(files: DataFrame, out: str) -> DataFrame:
     return prefixes
 
 
+@temporary_stages()
 def folder_to_graph(spark: SparkSession, folder: str, mapping: DocumentMapping,
                     fact_mapping: FactMapping, prefixes: DataFrame, out: str) -> DataFrame:
     """Turn the XML documents and fact CSV files below ``folder`` into one distinct graph.
@@ -104,15 +109,16 @@ def folder_to_graph(spark: SparkSession, folder: str, mapping: DocumentMapping,
     documents = read_text_files(spark, folder, "*.xml").select(
         F.col("path").alias("doc_id"), F.col("text").alias("xml"), F.col("modified").alias("received_at"))
     quarantine_documents(documents).write.mode("overwrite").parquet(f"{out}/quarantine")
-    nodes = shred_documents(documents.select("doc_id", "xml"), keep_text_rows=False)
+    nodes = shred_documents(documents.select("doc_id", "xml").repartition("doc_id"), keep_text_rows=False)
     tables = read_text_files(spark, folder, "*.csv").select(
         F.col("path").alias("file_path"), F.col("text").alias("csv_text"))
     facts = fact_files_to_graph(tables, fact_mapping, f"{out}/facts")
     merged = _write(G.merge_graphs(document_graph(nodes, mapping), facts), f"{out}/triples")
-    write_turtle(merged, f"{out}/turtle", prefixes)
+    write_turtle(merged, f"{out}/turtle", prefixes, distinct=True)
     return merged
 
 
+@temporary_stages()
 def publish_linked_pages(tei_docs: DataFrame, render_rules: DataFrame, mapping: DocumentMapping,
                          out: str) -> DataFrame:
     """Pages whose mentions link to Wikidata, with an entity index and a relations table."""
@@ -136,6 +142,7 @@ def read_back_turtle(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return parse_turtle(read_turtle_folder(spark, path))
 
 
+@temporary_stages()
 def build_knowledge_graph(tei_docs: DataFrame, facts: DataFrame, mapping: DocumentMapping,
                           fact_mapping: FactMapping, prefixes: DataFrame, out: str
                           ) -> tuple[DataFrame, int]:
@@ -143,7 +150,7 @@ def build_knowledge_graph(tei_docs: DataFrame, facts: DataFrame, mapping: Docume
     docs = tei_to_graph(tei_docs, mapping, f"{out}/documents")
     fct = facts_to_graph(facts, fact_mapping, f"{out}/facts")
     merged = _write(G.merge_graphs(docs, fct), f"{out}/triples")
-    write_turtle(merged, f"{out}/turtle", prefixes)
+    write_turtle(merged, f"{out}/turtle", prefixes, distinct=True)
     n = merged.count()
     merged.sparkSession.createDataFrame([(n,)], "n_triples bigint").write.mode(
         "overwrite").parquet(f"{out}/count")

@@ -254,6 +254,22 @@ def refresh_graph_batch(spark, data_dir, batch_date: str | None = None):
     return store.graph()
 
 
+def compact_document_store(spark, data_dir, loads=4):
+    """Load all deliveries in order of their batch date, compact the store and list what it holds.
+
+    The dates are dealt to ``loads`` loads, each of consecutive dates.
+    """
+    docs = _t(spark, data_dir, "tei_docs")
+    store = DocumentGraphStore(spark, fresh_path(spark, "document-store"),
+                               DocumentMapping.load(spark, data_dir))
+    dates = sorted(r["batch_date"] for r in docs.select("batch_date").distinct().collect())
+    step = max(1, -(-len(dates) // loads))
+    for part in (dates[i:i + step] for i in range(0, len(dates), step)):
+        store.apply(docs.filter(F.col("batch_date").between(part[0], part[-1])), part[0])
+    store.compact()
+    return store.contents()
+
+
 def stream_documents_to_graph(spark, data_dir):
     """Ingest tei_docs as a stream and return the resulting document graph."""
     return SD.stream_documents_to_graph(spark, f"{data_dir.rstrip('/')}/tei_docs.parquet",

@@ -32,7 +32,7 @@ def revision_changes(tei_docs: DataFrame, mapping: DocumentMapping) -> DataFrame
     revs = last_two_revisions(tei_docs)
     units = revs.select(F.concat("doc_id", F.lit(_SEP), F.col("rank").cast("string"))
                         .alias("doc_id"), "xml")
-    trip = document_triples(shred_documents(units, keep_text_rows=False), mapping)
+    trip = document_triples(shred_documents(units.repartition("doc_id"), keep_text_rows=False), mapping)
     split = F.split(F.col("doc_id"), _SEP)
     per = stage(trip.select(split.getItem(0).alias("doc_id"),
                             split.getItem(1).cast("int").alias("rank"), *TRIPLE_COLUMNS),
@@ -70,7 +70,7 @@ def entity_revision_history(tei_docs: DataFrame, mapping: DocumentMapping) -> Da
     revs = stage(all_revisions(tei_docs), "revisions")
     units = revs.select(F.concat("doc_id", F.lit(_SEP), F.col("version").cast("string"))
                         .alias("doc_id"), "xml")
-    trip = document_triples(shred_documents(units, keep_text_rows=False), mapping)
+    trip = document_triples(shred_documents(units.repartition("doc_id"), keep_text_rows=False), mapping)
     split = F.split(F.col("doc_id"), _SEP)
     per = stage(trip.select(split.getItem(0).alias("doc_id"),
                             split.getItem(1).cast("int").alias("version"), *TRIPLE_COLUMNS),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +69,39 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+# Folders and tables staged by this process and not yet removed.
+_staged: list[tuple[SparkSession, str, str | None]] = []
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at a path of the cluster's storage."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Callers pass only folders that they made themselves in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove everything staged inside the block, or the decorated function, when it ends.
+
+    For jobs that write their results: no DataFrame that they return may read a staged table.
+    """
+    kept = len(_staged)
+    try:
+        yield
+    finally:
+        for spark, path, table in _staged[kept:]:
+            if table:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            remove_folder(spark, path)
+        del _staged[kept:]
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the work folder and read it back.
 
@@ -75,6 +110,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    _staged.append((spark, path, None))
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -90,6 +126,7 @@ def stage_clustered(df: DataFrame, name: str, key: str, buckets: int | None = No
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = fresh_path(spark, name)
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    _staged.append((spark, path, table))
     (df.write.bucketBy(n, key).sortBy(key).option("path", path).format("parquet")
      .saveAsTable(table))
     return spark.table(table)

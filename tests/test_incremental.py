@@ -1,15 +1,19 @@
 """Batch upserts and streams end equal to the batch graph of the latest revisions."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from fixtures import SAMPLE_XML
 from helpers import mapping, rows, triples
 
 from loomgraph.operators import facts as FX
-from loomgraph.plans.documents import DocumentMapping, current_nodes, document_graph
+from loomgraph.plans import queries
+from loomgraph.plans.documents import DocumentMapping, current_nodes, document_graph, document_triples
 from loomgraph.plans.store import DocumentGraphStore
 from loomgraph.session import fresh_path
 from loomgraph.sources.tables import read_table
+from loomgraph.sources.xml import latest_revisions
 from loomgraph.streaming.documents import start_document_stream
 from loomgraph.streaming.facts import start_fact_streams
 
@@ -41,12 +45,29 @@ def test_store_upserts(spark, vocab_dir):
     # Rerunning a load gives the same state.
     store.apply(deliveries(spark, [("d", newer, "2025-02-01 00:00:00", "2025-02-01")]), "2")
     assert triples(store.graph()) == after
+    # Compaction changes no result, leaves one load, and later loads go on from it.
+    assert store.compact() == [] and triples(store.graph()) == after
+    assert len(os.listdir(store.root.removeprefix("file:") + "/revisions")) == 1
+    assert store.apply(deliveries(spark, [("d", SAMPLE_XML, "2025-01-01 00:00:00", "2025-03-02")]), "3b") == 0
+    # Of two texts with one time the greater one counts, whichever comes first.
+    tied = newer.replace("Holt-Vane", "Holt-Aster")
+    store.apply(deliveries(spark, [("d", tied, "2025-02-01 00:00:00", "2025-03-03")]), "3c")
+    assert triples(store.graph()) == after
     # A newer unparsable revision removes the document's triples and is quarantined.
     store.apply(deliveries(spark, [("d", "<broken", "2025-04-01 00:00:00", "2025-04-01")]), "4")
     assert triples(store.graph()) == set()
     assert [r["reason"] for r in store.quarantine().collect()] == ["malformed"]
 
 
+def test_compacted_store_holds_the_current_revisions(spark, sf0001):
+    m = DocumentMapping.load(spark, sf0001)
+    counts = dict(document_triples(current_nodes(spark, sf0001, keep_text_rows=False), m)
+                  .groupBy("doc_id").count().collect())
+    latest = latest_revisions(read_table(spark, sf0001, "tei_docs")).collect()
+    got = {tuple(r) for r in queries.compact_document_store(spark, sf0001, loads=2).collect()}
+    assert got == {(r["doc_id"], r["received_at"], counts.get(r["doc_id"], 0)) for r in latest}
+
+
 def _split_into_files(df, folder, parts, seed):
     chunks = df.randomSplit([1.0] * parts, seed)
     for chunk in chunks[::-1]:
