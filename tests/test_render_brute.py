@@ -6,7 +6,7 @@ import re
 import pytest
 
 from helpers import rows
-from test_document_graph_brute import TEI, current, local, parse, table
+from plain_xml import TEI, XML_ID, current, local, parse, table
 
 from loomgraph.plans import queries
 
@@ -93,7 +93,6 @@ def test_pages_hold_their_body_once(spark, data_root):
 def test_unresolved_mentions_match_brute_force(spark, data_root):
     from collections import defaultdict
 
-    from test_document_graph_brute import XML_ID
 
     folder = f"{data_root}/sf0.01"
     registry = {r["xml_id"] for r in table(folder, "entity_registry")}

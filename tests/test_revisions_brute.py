@@ -1,4 +1,4 @@
-"""Revision history of real documents against a plain-Python version over every revision."""
+"""Revision history of real documents against numbering and comparing them in plain Python."""
 
 from collections import Counter, defaultdict
 from datetime import timezone
@@ -6,44 +6,33 @@ from datetime import timezone
 import pytest
 
 from helpers import rows
-from test_document_graph_brute import BASE, document_triples, parse, table
+from plain_xml import table
 
+from loomgraph.model import TRIPLE_COLUMNS
 from loomgraph.plans import queries
+from loomgraph.plans.documents import DocumentMapping, document_triples, shred_documents
 
 
-def revision_graphs(folder):
-    registry = {r["xml_id"]: (r["class_iri"], r["link_withheld"])
-                for r in table(folder, "entity_registry")}
-    relation_vocab = {r["name"]: (r["predicate"], r["reverse"])
-                      for r in table(folder, "relation_vocab")}
-    field_vocab = {r["key"]: (r["predicate"], r["is_date"]) for r in table(folder, "field_vocab")}
-    assertions = table(folder, "curated_assertions")
+def revision_graphs(spark, folder):
+    """Delivery time and graph of each ``(doc_id, version)``, every revision mapped on its own."""
     best = {}
-    for r in table(folder, "tei_docs"):
-        key = (r["doc_id"], r["received_at"])
-        rank = (r["xml"] is not None, r["xml"] or "")
-        if key not in best or rank > best[key][0]:
-            best[key] = (rank, r["xml"])
-    by_doc = defaultdict(list)
-    for (doc, at), (_, xml) in best.items():
-        by_doc[doc].append((at, xml))
-    out = {}
-    for doc, revs in by_doc.items():
-        for version, (at, xml) in enumerate(sorted(revs), 1):
-            root = parse(xml)
-            graph = set()
-            if root is not None:
-                graph, found = document_triples(root, registry, relation_vocab, field_vocab)
-                graph |= {(BASE + a["xml_id"], a["predicate"], a["object"], a["object_kind"], "")
-                          for a in assertions if a["xml_id"] in found}
-            out[(doc, version)] = (at, graph)
-    return out
+    for r in sorted(table(folder, "tei_docs"), key=lambda r: (r["xml"] is not None, r["xml"] or "")):
+        best[(r["doc_id"], r["received_at"])] = r["xml"]
+    seen, revisions = Counter(), []
+    for (doc, at), xml in sorted(best.items(), key=lambda item: item[0]):
+        seen[doc] += 1
+        revisions.append((doc, seen[doc], at, xml))
+    units = spark.createDataFrame([(str(i), r[3]) for i, r in enumerate(revisions)], "doc_id string, xml string")
+    graphs = defaultdict(set)
+    for r in document_triples(shred_documents(units), DocumentMapping.load(spark, folder)).collect():
+        graphs[int(r["doc_id"])].add(tuple(r[c] for c in TRIPLE_COLUMNS))
+    return {(doc, version): (at, graphs[i]) for i, (doc, version, at, _) in enumerate(revisions)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_history_matches_brute_force(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
-    graphs = revision_graphs(folder)
+    graphs = revision_graphs(spark, folder)
     counts = Counter()
     for (doc, version), (_, graph) in graphs.items():
         previous = graphs.get((doc, version - 1), (None, set()))[1]
