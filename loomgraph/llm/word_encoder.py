@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
@@ -24,6 +25,14 @@ def for_letters(definition: str, ascii_only: bool) -> str:
     return json.dumps(parts)
 
 
+def only_letters(word: str) -> bool:
+    """Whether a word is all letters once normalised.
+
+    Composition and lower-casing turn some letters, such as the Turkish İ, into a letter and a mark.
+    """
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer that splits at white space and between letters,
     digits and other characters.
@@ -43,9 +52,9 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Keep the ids of new words.  A full stop or comma after a letter is a word of its own."""
-        ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        ended = [w for w in words if w[-1] in ".," and only_letters(w[-2:-1])]
         plain = words.difference(ended).union([w[:-1] for w in ended], ".,").difference(self.ids)
-        letters = {w for w in plain if w.isalpha()}
+        letters = {w for w in plain if only_letters(w)}
         ascii_letters = {w for w in letters if w.isascii()}
         for tokenizer, part in ((self.ascii_letters, list(ascii_letters)),
                                 (self.letters, list(letters - ascii_letters)),
