@@ -1,14 +1,16 @@
 """Shards of nearly equal size that never separate equal texts.
 
-Groups of equal texts stand in the order of their hash.  The smallest capacity at which a greedy
-left-to-right filling needs no more than the wanted number of shards is found by binary search,
-and the shards are cut there.  The driver sees the groups as at most 65,536 ranges of the hash,
-so what it holds is bounded for any corpus, and one range is the finest cut.
+Groups of equal texts stand in the order of their hash.  Large groups go first, each to the lightest
+shard.  The smallest capacity up to which a greedy left-to-right filling with the other groups needs
+no more than the wanted number of shards is found by binary search, and the order is cut there.  A
+group larger than that has a shard to itself.  The driver sees the groups as at most 65,536 ranges of
+the hash, so what it holds is bounded for any corpus, and one range is the finest cut.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,36 +20,53 @@ from loomgraph.session import stage
 RANGE_BITS = 16
 
 
-def fill(ends: np.ndarray, capacity: int, shards: int) -> np.ndarray | None:
+def fill(ends: np.ndarray, capacity: int, loads: np.ndarray) -> np.ndarray | None:
     """End index of each shard when filled greedily up to ``capacity``; None if groups are left.
 
-    ``ends`` holds the running total of the group sizes.
+    ``ends`` holds the running total of the group sizes, ``loads`` what each shard has already.
     """
     cuts, done = [], 0
-    for _ in range(shards):
-        at = int(np.searchsorted(ends, done + capacity, side="right"))
+    for load in loads.tolist():
+        at = int(np.searchsorted(ends, done + max(0, capacity - load), side="right"))
         cuts.append(at)
         done = int(ends[at - 1]) if at else 0
     return np.array(cuts) if cuts[-1] == len(ends) else None
 
 
-def minimax_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """End index of each of ``shards`` contiguous runs whose largest total is the smallest possible."""
+def minimax_cuts(sizes: np.ndarray, shards: int, loads: np.ndarray | None = None) -> np.ndarray:
+    """End index of each of ``shards`` contiguous runs, cut at the smallest capacity that suffices.
+
+    Without ``loads`` that is the smallest possible total of the largest run.
+    """
     if not len(sizes):
         return np.zeros(shards, int)
+    loads = np.zeros(shards, "int64") if loads is None else loads
     ends = np.cumsum(sizes)
-    low, high = max(int(sizes.max()), -(-int(ends[-1]) // shards)), int(ends[-1])
+    low, high = max(int(sizes.max()), -(-int(ends[-1]) // shards)), int(ends[-1] + loads.max())
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if fill(ends, middle, shards) is not None else (middle + 1, high)
-    return fill(ends, low, shards)
+        low, high = (low, middle) if fill(ends, middle, loads) is not None else (middle + 1, high)
+    return fill(ends, low, loads)
+
+
+def place_groups(sizes: np.ndarray, shards: int, fine: int = 64) -> np.ndarray:
+    """Shard of each group.  Those above one part in ``fine`` of an equal share count as large."""
+    large = sizes > sizes.sum() / (shards * fine)
+    shard, loads = np.zeros(len(sizes), int), np.zeros(shards, "int64")
+    for i in sorted(np.flatnonzero(large), key=lambda i: -sizes[i]):
+        shard[i] = loads.argmin()
+        loads[shard[i]] += sizes[i]
+    cuts = minimax_cuts(sizes[~large], shards, loads)
+    shard[~large] = np.searchsorted(cuts, np.arange(np.count_nonzero(~large)), side="right")
+    return shard
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, row_bytes: int = 8) -> DataFrame:
     """Place every document: ``doc_id, size, text_crc32, shard, slot``.
 
     A document weighs its UTF-8 bytes (NULL: none) plus ``row_bytes``.  Slots number the rows of
-    a shard from 0 without gaps.  A group of copies larger than a shard's share fills its own.
+    a shard from 0 without gaps.  A group of copies larger than a shard's share has
+    one to itself, and the others share the rest evenly.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(
@@ -58,12 +77,13 @@ def shard_documents(docs: DataFrame, shards: int = 24, row_bytes: int = 8) -> Da
     totals = (rows.groupBy(span.alias("range")).agg(F.sum("size"), F.count(F.lit(1)))
               .orderBy("range").collect())
     ranges, sizes, counts = (np.array([r[i] for r in totals], "int64") for i in range(3))
-    cuts = minimax_cuts(sizes, shards)
-    before = np.concatenate([[0], np.cumsum(counts)])
-    first = [int(ranges[c]) if c < len(ranges) else 1 << RANGE_BITS for c in cuts[:-1]]
-    starts = [0, *(int(before[c]) for c in cuts[:-1])]
-    shard = sum((F.when(span >= f, 1).otherwise(0) for f in first), F.lit(0)).cast("int")
-    ranked = global_rank(rows, ["place", "doc_id"], "rank")
-    return (ranked.withColumn("shard", shard)
-            .withColumn("slot", F.col("rank") - 1 - F.get(F.array(*map(F.lit, starts)), "shard"))
-            .select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")))
+    shard, skipped = place_groups(sizes, shards), np.cumsum(counts) - counts
+    for i in range(shards):  # rows of other shards that rank before each range
+        own = counts[shard == i]
+        skipped[shard == i] -= np.cumsum(own) - own
+    places = docs.sparkSession.createDataFrame(pa.table({
+        "range": pa.array(ranges, pa.int32()), "shard": pa.array(shard, pa.int32()),
+        "skipped": pa.array(skipped, pa.int64())}))
+    ranked = global_rank(rows, ["place", "doc_id"], "rank").withColumn("range", span)
+    return ranked.join(F.broadcast(places), "range").select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("rank") - 1 - F.col("skipped")).alias("slot"))
