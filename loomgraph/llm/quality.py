@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from operator import eq
 from string import punctuation as PUNCTUATION
 from typing import NamedTuple
@@ -29,6 +30,20 @@ SYMBOLS = frozenset("%&$#*|!^~<>{}[]\\")
 INSULTS = frozenset("""idiot moron stupid loser clown imbecile bastard dumbass trash scum pathetic worthless
 disgusting vermin asshole bitch retard cretin filth whore""".split())
 LEXICONS = 3
+PASSAGE = 40
+
+
+def toxicity_votes(text: str, lexicons: list[frozenset[str]]) -> list[bool]:
+    """Whether listed words are frequent, close together, and spread over most of the text.
+
+    Each heuristic has a list of its own.  One listed word in a long text fires none of them.
+    """
+    words = [w.strip(PUNCTUATION) for w in text.lower().split()]
+    n = len(words)
+    often, near, spread = ([i for i, w in enumerate(words) if w in x] for x in lexicons)
+    return [len(often) > 0.01 * n,
+            bool(near) and (n < PASSAGE or any(b - a < PASSAGE for a, b in pairwise(near))),
+            2 * len({i // 100 for i in spread}) > -(-n // 100)]
 
 
 def vote(text: str, lexicons: list[frozenset[str]]) -> int:
@@ -39,13 +54,12 @@ def vote(text: str, lexicons: list[frozenset[str]]) -> int:
     n, chars, distinct = len(words), len(text), len(set(words))
     capitals = [w for w in words if w.isupper() and len(w) > 1]
     again = sum(map(eq, words, words[1:]))
-    plain = {w.strip(PUNCTUATION) for w in set(text.lower().split())}
     fired = [sum(map(text.count, SYMBOLS)) > 0.04 * chars,
              sum(text.count(s * 2) for s in SYMBOLS) > 0.2 * n,
              sum(w[-1] in SYMBOLS for w in words) > 0.2 * n,
              len(capitals) > 0.3 * n, sum(map(len, capitals)) > 0.2 * chars, text.count("!!") > 0.1 * n,
              n > 20 and distinct < 0.15 * n, n > 10 and again > 0.2 * n, n > 20 and distinct ** 2 < 4 * n,
-             *(not plain.isdisjoint(x) for x in lexicons)]
+             *toxicity_votes(text, lexicons)]
     return sum(1 << i for i, x in enumerate(fired) if x)
 
 
@@ -103,13 +117,17 @@ def defect_labels(counted: dict[int, int]) -> dict[int, float]:
     return dict(zip(votes.tolist(), (1 - sound).tolist()))
 
 
-def features(text: str, votes: int) -> np.ndarray:
+def features(text: str, votes: int, lexicons: list[frozenset[str]]) -> np.ndarray:
     """Hashed features of a text: its different words, and which heuristics fired.
 
+    Listed words count only through the heuristics, as a single one says little about a text.
+
     Each feature has two places among the weights, so that a rare word which shares one place
     with a telling one carries only half of its weight.
     """
-    names = {*text.lower().split(), *(f"\0{i}" for i in range(votes.bit_length()) if votes >> i & 1)}
+    names, listed = set(text.lower().split()), frozenset().union(*lexicons)
+    names = {w for w in names if w.strip(PUNCTUATION) not in listed}
+    names.update(f"\0{i}" for i in range(votes.bit_length()) if votes >> i & 1)
     codes = np.array([xxhash.xxh64_intdigest(x.encode()) for x in names], "u8")
     mask = np.uint64((1 << HASH_BITS) - 1)
     places = np.concatenate([codes & mask, codes >> np.uint64(HASH_BITS) & mask]).astype("int64")
@@ -159,7 +177,7 @@ def train_quality(docs: DataFrame, labels: DataFrame | None = None, sample_rows:
             texts = [t or "" for t in batch["text"].to_pylist()]
             votes = [vote(t, lexicons) for t in texts]
             yield pa.RecordBatch.from_pydict({
-                "x": pa.array([features(t, v) for t, v in zip(texts, votes)], pa.list_(pa.int64())),
+                "x": pa.array([features(t, v, lexicons) for t, v in zip(texts, votes)], pa.list_(pa.int64())),
                 "votes": pa.array(votes, pa.int32())})
 
     counts = docs.select("text").mapInArrow(count_votes, "votes int, n bigint").groupBy("votes").agg(F.sum("n"))
@@ -184,7 +202,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     @F.pandas_udf("double")
     def defect(texts: pd.Series) -> pd.Series:
         weights, lexicons = shared.value
-        sums = [weights[features(t, vote(t, lexicons))].sum() if t else -np.inf for t in texts]
+        sums = [weights[features(t, vote(t, lexicons), lexicons)].sum() if t else -np.inf for t in texts]
         return pd.Series(1 / (1 + np.exp(-np.clip(sums, -700, 30))))
 
     return docs.withColumn("defect", defect("text")).withColumn("accepted", F.col("defect") < threshold)
