@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 
 from loomgraph.sources.workers import ship_package
 
-# A long run of key characters with a digit in it, or a value assigned to a telling name.
+# A value assigned to a telling name, which may be quoted, or a long run of key characters with a
+# digit in it.  Of NAME=value the run is only the value.
 CANDIDATE = re.compile(
-    r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*\d)[\w+/=-]{16,}"
-    r"|(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password)|(?<=passwd))\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;]{8,})",
+    r"(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password)|(?<=passwd))[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;]{8,})"
+    r"|(?<![\w+/-])(?=[A-Za-z_+/=-]*\d)(?![A-Za-z_][\w-]*=[\w+/-])[\w+/-][\w+/=-]{15,}",
     re.ASCII)
 TELLING = re.compile(r"(?i)key|token|secret|passw|pwd|auth|credential|bearer")
 HARMLESS = re.compile(r"(?i)commit|sha\d*|md5|hash|checksum|digest|uuid|guid|revision|integrity|order|isbn|card")
@@ -59,7 +60,7 @@ def describe(f: Finding, dictionary: frozenset[str]) -> list[float]:
             bool(QUIET_PATH.search(f.path))]
 
 
-def labelled_findings(count: int = 1500, seed: int = 7) -> list[Finding]:
+def labelled_findings(count: int = 3000, seed: int = 7) -> list[Finding]:
     """Findings with labels to train on.  All values are random and made up; none is a credential."""
     rng = random.Random(seed)
     text = lambda alphabet, *sizes: "".join(rng.choices(alphabet, k=rng.choice(sizes)))
@@ -79,7 +80,17 @@ def labelled_findings(count: int = 1500, seed: int = 7) -> list[Finding]:
                            "TOKEN", "access key"])
         assign = f"{name}{rng.choice([' = ', '=', ': '])}{quote()}"
         if i % 2:
-            out.append(Finding(random_value, f"{prose()} {assign}", f" {prose()}", path, True))
+            password = rng.choice([word() + text("0123456789", 1, 2, 4) + text(letters, 1, 2, 3),
+                                   text(mixed, 8, 10, 12) + text("0123456789", 1)])
+            bare = rng.choice(["AKIA" + text(letters.upper() + "234567", 16), "ghp_" + text(mixed, 36),
+                               text(mixed, 32, 40, 64)])
+            value, before = rng.choice([
+                (random_value, f"{prose()} {assign}"),
+                (rng.choice([random_value, password]), f"{prose()}\n{name.upper().replace(' ', '_')}="),
+                (rng.choice([random_value, password]), f'{{"{text(letters, 4, 7)}": 1, "{name}": "'),
+                (password, f"{prose()} {assign}"),
+                (bare, prose() + " ")])
+            out.append(Finding(value, before, f" {prose()}", path, True))
             continue
         words = "_".join(word() for _ in range(rng.randint(2, 4))) + text("0123456789", 1, 2)
         value, before, path = rng.choice([
@@ -87,7 +98,9 @@ def labelled_findings(count: int = 1500, seed: int = 7) -> list[Finding]:
             (words, prose() + " ", path),
             (words.replace("_", "/"), prose() + " ", path),
             (words, f"{prose()} {assign}", path),
-            (text(hexa, 40, 64), f"{prose()} {rng.choice(['commit', 'sha256', 'checksum', 'hash'])} ", path),
+            (rng.choice(["international", "information", "something", "required", "available"]), f"{prose()} {assign}", path),
+            (text(hexa, 40, 64), f"{prose()} {rng.choice(['commit', 'sha256', 'checksum', 'hash'])}"
+             + rng.choice([" ", "=", ": "]), path),
             ("-".join(text(hexa, k) for k in (8, 4, 4, 4, 12)), prose() + " uuid ", path),
             ("your_" + words, f"{prose()} {assign}", path),
             ("x" * rng.randint(12, 30) + text("0123456789", 4), f"{prose()} {assign}", path),
