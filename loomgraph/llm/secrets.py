@@ -49,11 +49,11 @@ def describe(f: Finding, dictionary: frozenset[str]) -> list[float]:
     changes = sum(a != b for a, b in pairwise(kinds))
     vowels = sum(a in "aeiouAEIOU" and b.isalpha() and b not in "aeiouAEIOU" for a, b in pairwise(v))
     covered, at = 0, 0
-    lower = v.lower()[:256]
+    lower = v.lower()
     while at < len(lower):
         size = next((k for k in range(12, 3, -1) if lower[at:at + k] in dictionary), 0)
         covered, at = covered + size, at + (size or 1)
-    return [n, changes / n, vowels / n, covered / min(n, 256), kinds.count("d") / n, kinds.count("u") / n,
+    return [n, changes / n, vowels / n, covered / n, kinds.count("d") / n, kinds.count("u") / n,
             kinds.count("s") / n, len(set(v)) / min(n, 40), bool(re.fullmatch(r"[0-9a-fA-F]+", v)),
             bool(TELLING.search(f.before)), bool(HARMLESS.search(f.before)),
             bool(PLACEHOLDER.search(f.before + v)), f.before.rstrip(" \"'").endswith(("=", ":")),
