@@ -21,16 +21,29 @@ def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return quality.judge_quality(docs, model).filter("accepted").select(docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` each, which tells rows apart that share an id or have none."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(numbered: DataFrame) -> DataFrame:
+    """Numbered documents whose ``doc_id`` holds the row number too, as a tie-break within equal ids."""
+    return numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = number_rows(docs)
+    dropped = exact_dedup.exact_duplicates(by_row(numbered)).filter("NOT kept").select("doc_id._row")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = number_rows(docs)
+    dropped = (simhash.near_duplicates(by_row(numbered)).filter("doc_id._row != component_id._row")
+               .select("doc_id._row"))
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
