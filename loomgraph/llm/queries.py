@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomgraph.llm import byte_bpe, exact_dedup, language, packing, quality, secrets, sharding, simhash
-from loomgraph.llm import token_store, winnowing
+from loomgraph.llm import (byte_bpe, exact_dedup, filter_audit, fragment_bpe, language, packing,
+                           periodic_runs, quality, secrets, sharding, simhash, token_store, winnowing)
 from loomgraph.session import fresh_path
 from loomgraph.sources.tables import read_table
 
@@ -102,3 +102,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy that stays, and how many copies there are."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they could run in."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-piece ids of every document and the text they decode to, as digests."""
+    coded = fragment_bpe.encode_documents(read_table(spark, data_dir, "documents"),
+                                          tokenizer_file("word_bpe_49k.json"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeating_passages(docs: DataFrame) -> DataFrame:
+    """The runs of repeating words in every text: their number, the one with most repeats, and digests
+    of all runs and of the text without the repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    run = F.struct(*(F.col("runs")[0][name].alias(name) for name in ("start", "length", "period")))
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("runs", run, lambda held, r: F.when(more(r, held), r).otherwise(held))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return (found.withColumn("best", F.when(F.size("runs") > 0, best)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
