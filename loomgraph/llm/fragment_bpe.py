@@ -3,8 +3,9 @@
 A merge puts two neighbouring symbols into one token, so two neighbours that stand side by side in
 no token of the vocabulary are never merged.  The text can therefore be cut between them for
 certain.  A word's last byte is a symbol of its own and begins no pair, so words end at such cuts
-too.  The fragments between cuts are encoded independently, each distinct one once, and their ids
-are put together again.  Text without spaces, such as Chinese, is cut within its long runs too.
+too.  The fragments between cuts are encoded independently, all new ones of a batch of texts at once
+in numpy, and their ids are put together again.  Text without spaces, such as Chinese, is cut within
+its long runs too.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from loomgraph.sources.workers import ship_package
 
-CHUNK_CHARS = 1 << 22
 END = 256  # added to a byte that ends a word
+# Ranges of letters, and of characters that are neither letters, digits nor white space.
+LATIN = "\u00df-\u00f6\u00f8-\u024f"
+DASHES_AND_QUOTES = "\u2010-\u2027"
 SCHEMA = "ids array<int>, decoded string"
 
 
@@ -38,31 +41,113 @@ def byte_letters() -> str:
     return "".join(chr(b) if b in plain else chr(next(moved)) for b in range(256))
 
 
+class Merges:
+    """The merges of a BPE model, applied to many fragments at once.
+
+    ``pairs`` lists the ids that each merge joins, most urgent first, and ``made`` the id it gives.
+    They are found through a hash table with open addressing.
+    """
+
+    EMPTY = np.uint64(2**64 - 1)
+
+    def __init__(self, pairs: np.ndarray, made: np.ndarray) -> None:
+        self.none = len(pairs)  # urgency of a pair that does not merge
+        self.made = made
+        bits = (4 * len(pairs) + 4).bit_length()
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys = np.full(1 << bits, self.EMPTY)
+        self.rank = np.full(1 << bits, self.none, "i8")
+        keys = self.key(pairs[:, 0], pairs[:, 1])
+        left, slots = np.arange(len(keys)), self.slot(keys)
+        while len(left):
+            free = self.keys[slots] == self.EMPTY
+            self.keys[slots[free]] = keys[left[free]]
+            placed = self.keys[slots] == keys[left]
+            self.rank[slots[placed]] = left[placed]
+            left, slots = left[~placed], (slots[~placed] + 1) & self.mask
+
+    @staticmethod
+    def key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return a.astype("u8") << np.uint64(32) | b.astype("u8")
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype("i8")
+
+    def find(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Urgency of each pair; the smallest merges first."""
+        keys = self.key(a, b)
+        slots = self.slot(keys)
+        held = self.keys[slots]
+        ranks = np.where(held == keys, self.rank[slots], self.none)
+        left = np.flatnonzero((held != keys) & (held != self.EMPTY))
+        while len(left):
+            slots[left] = (slots[left] + 1) & self.mask
+            held = self.keys[slots[left]]
+            same = held == keys[left]
+            ranks[left[same]] = self.rank[slots[left[same]]]
+            left = left[~same & (held != self.EMPTY)]
+        return ranks
+
+    def apply(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged ids of fragments that begin at ``starts``, and where in ``ids`` each stood.
+
+        Every round makes the most urgent merge of each fragment, the leftmost one among equals.
+        """
+        n = len(ids)
+        ids = np.append(ids, 2**32 - 1)  # stands behind and before every fragment
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[starts[1:] - 1] = after[n - 1] = before[starts] = n
+        rank = np.append(self.find(ids[:n], ids[after[:n]]), self.none)
+        alive = np.ones(n, bool)
+        lengths, places = np.diff(starts, append=n), np.arange(n)
+        while len(places):
+            best = np.minimum.reduceat(rank[places] << 32 | places, np.cumsum(lengths) - lengths)
+            merging = best >> 32 < self.none
+            places, lengths = places[np.repeat(merging, lengths)], lengths[merging]
+            at = best[merging] & 0xFFFFFFFF
+            gone = after[at]
+            ids[at] = self.made[rank[at]]
+            alive[gone], rank[gone] = False, self.none
+            after[at] = follows = after[gone]
+            before[follows] = at
+            rank[at] = self.find(ids[at], ids[follows])
+            previous = before[at]
+            rank[previous] = self.find(ids[previous], ids[at])
+            rank[n] = self.none
+        kept = np.flatnonzero(alive)
+        return ids[kept], kept
+
+
 class FragmentEncoder:
     """Encodes and decodes whole texts as the tokenizer of ``definition`` does.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer with an end-of-word suffix and without a
-    decoder.  At most ``2 * max_fragments`` fragments are kept; those not used for longest go first.
+    decoder.  Special tokens spelled out in a text become their ids if ``special``, which is the
+    tokenizer's default, and are ordinary text otherwise.  At most ``2 * max_words`` words of up to
+    ``long_word`` bytes are kept; those not used for longest go first.
     """
 
-    def __init__(self, definition: str, max_fragments: int = 100_000) -> None:
+    def __init__(self, definition: str, special: bool = True, max_words: int = 120_000, long_word: int = 48) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        spec = json.loads(definition)
-        model, self.suffix = spec["model"], spec["model"]["end_of_word_suffix"]
+        self.spec = json.loads(definition)
+        model, self.suffix = self.spec["model"], self.spec["model"]["end_of_word_suffix"]
+        vocabulary = model["vocab"]
         self.whole = Tokenizer.from_str(definition)
         self.letters = byte_letters()
         self.to_byte = {ord(c): b for b, c in enumerate(self.letters)}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]} if special else {}
         self.at_special = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
-        self.tokens = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        splitting = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.ascii_pieces = re.compile(
-            splitting.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode()).findall
-        bare = {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}
-        self.last = Tokenizer.from_str(json.dumps(spec | bare))
-        self.inner = Tokenizer.from_str(json.dumps(spec | bare | {"model": model | {"end_of_word_suffix": None}}))
-        self.joined = self.neighbours(model["vocab"])
-        self.max_fragments = max_fragments
+        self.tokens = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
+        splitting = self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        digits = splitting.replace(r"\p{N}", "0-9")
+        self.ascii_pieces = re.compile(digits.replace(r"\p{L}", "a-z").encode()).findall
+        self.latin_pieces = re.compile(digits.replace(r"\p{L}", f"a-z{LATIN}")).findall
+        self.latin = re.compile(f"[!-~{LATIN}{DASHES_AND_QUOTES}]*").fullmatch
+        self.joined = self.neighbours(vocabulary)
+        self.symbol_ids = np.array([vocabulary[c + end] for end in ("", self.suffix) for c in self.letters])
+        self.merges = Merges(np.array([[vocabulary[a], vocabulary[b]] for a, b in model["merges"]]),
+                             np.array([vocabulary[a + b] for a, b in model["merges"]]))
+        self.max_words, self.long_word = max_words, long_word
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -77,63 +162,97 @@ class FragmentEncoder:
             joined[symbols[:-1], symbols[1:]] = True
         return joined
 
-    def pieces(self, word: bytes) -> list[bytes]:
-        """The pieces of a word that the tokenizer encodes separately."""
-        if word.isascii():
-            return self.ascii_pieces(word)
-        normal = self.whole.normalizer.normalize_str(word.decode())
-        return [p.translate(self.to_byte).encode("latin-1")
-                for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def learn(self, fragments: set[bytes]) -> None:
-        """Make the ids of all ``fragments`` available in ``recent``."""
-        if len(self.recent) > self.max_fragments:
-            self.older, self.recent = self.recent, {}
-        found = {f: self.older[f] for f in fragments & self.older.keys()}
-        self.recent |= found
-        new = fragments.difference(self.recent)
-        ends = {f for f in new if f[-1]}
-        for tokenizer, part in ((self.last, list(ends)), (self.inner, list(new - ends))):
-            texts = [f[::2].decode("latin-1").translate(self.letters) for f in part]
-            for fragment, e in zip(part, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.recent[fragment] = np.array(e.ids, "<u4").tobytes()
-
-    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    @cached_property
+    def single(self) -> tuple[Tokenizer, Tokenizer]:
+        """Tokenizers for one long fragment, inside a word and at its end.
+
+        Their time does not grow with the square of the length.
+        """
+        bare = self.spec | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None,
+                            "padding": None}
+        inner = bare | {"model": bare["model"] | {"end_of_word_suffix": None}}
+        return Tokenizer.from_str(json.dumps(inner)), Tokenizer.from_str(json.dumps(bare))
+
+    def pieces(self, words: list[bytes]) -> list[list[bytes]]:
+        """The pieces of each word that the tokenizer encodes separately."""
+        out = [self.ascii_pieces(w) if w.isascii() else None for w in words]
+        others = [i for i, pieces in enumerate(out) if pieces is None]
+        texts = [words[i].decode() for i in others]
+        plain = " ".join(t for t in texts if len(t.split()) == 1)
+        normal = iter(self.whole.normalizer.normalize_str(plain).split(" "))
+        for i, text in zip(others, texts):
+            # White space beyond ASCII would be mistaken for an end of the word in the joined text.
+            text = next(normal) if len(text.split()) == 1 else self.whole.normalizer.normalize_str(text)
+            if self.latin(text):
+                out[i] = [p.encode() for p in self.latin_pieces(text)]
+            else:
+                out[i] = [p.translate(self.to_byte).encode("latin-1")
+                          for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(text)]
+        return out
+
+    def encode_fragments(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all fragments of ``symbols``, and the place of each id's first symbol."""
+        starts = np.append(0, np.flatnonzero(~self.joined[symbols[:-1], symbols[1:]]) + 1)
+        lengths = np.diff(starts, append=len(symbols))
+        long = lengths > self.long_word
+        short = np.repeat(~long, lengths)
+        places = np.flatnonzero(short)
+        ids, kept = np.zeros(0, "i8"), places
+        if len(places):
+            own = lengths[~long]
+            ids, kept = self.merges.apply(self.symbol_ids[symbols[places]], np.cumsum(own) - own)
+            kept = places[kept]
+        if long.any():
+            found, at = [ids], [kept]
+            for start, length in zip(starts[long].tolist(), lengths[long].tolist()):
+                part = symbols[start:start + length]
+                text = part.astype("u1").tobytes().decode("latin-1").translate(self.letters)
+                found.append(self.single[int(part[-1] >= END)].encode(text, add_special_tokens=False).ids)
+                at.append(np.full(len(found[-1]), start))
+            ids, kept = np.concatenate(found), np.concatenate(at)
+            order = np.argsort(kept, kind="stable")
+            ids, kept = ids[order], kept[order]
+        return ids, kept
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, in bytes."""
-        split = [self.pieces(w) for w in words]
+        split = self.pieces(words)
         pieces = [p for ps in split for p in ps]
         if not pieces:
-            return iter([b""] * len(words))
-        ends = np.cumsum([len(p) for p in pieces])
-        symbols = np.frombuffer(b"".join(pieces), "u1").astype("<u2")
+            return [b""] * len(words)
+        ends = np.cumsum(np.fromiter(map(len, pieces), "i8", len(pieces)))
+        symbols = np.frombuffer(b"".join(pieces), "u1").astype("u2")
         symbols[ends - 1] += END
-        cuts = np.append(np.flatnonzero(~self.joined[symbols[:-1], symbols[1:]]) + 1, len(symbols))
-        raw, at = symbols.tobytes(), (2 * cuts).tolist()
-        fragments = [raw[a:b] for a, b in zip([0, *at], at)]
-        self.learn(set(fragments))
-        # Fragments before the end of each word: the words' ends are cuts, so no fragment spans two.
-        word_ends = np.append(0, ends)[np.cumsum([len(ps) for ps in split])]
-        upto = np.searchsorted(cuts, word_ends, side="right").tolist()
-        ids = list(map(self.recent.__getitem__, fragments))
-        return (b"".join(ids[a:b]) for a, b in zip([0, *upto], upto))
+        ids, places = self.encode_fragments(symbols)
+        word_ends = np.append(0, ends)[np.cumsum(np.fromiter(map(len, split), "i8", len(split)))]
+        raw, upto = ids.astype("<u4").tobytes(), (4 * np.searchsorted(places, word_ends)).tolist()
+        return [raw[a:b] for a, b in zip([0, *upto], upto)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty.
+    def learn(self, words: set[bytes]) -> list[bytes]:
+        """Put the ids of all ``words`` into ``recent``, and return the new ones."""
+        if len(self.recent) > self.max_words:
+            self.older, self.recent = self.recent, {}
+        self.recent.update([(w, self.older[w]) for w in words & self.older.keys()])
+        new = list(words.difference(self.recent))
+        self.recent.update(zip(new, self.encode_words(new)))
+        return new
 
-        Special tokens spelled out in a text become their ids, as the tokenizer's default is.
-        """
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         cut, marks = [], []
         for text in texts:
             text = text or ""
             marks.append([self.special[m] for m in self.at_special.findall(text)] if self.special else [])
             parts = self.at_special.split(text) if marks[-1] else [text]
             cut.append([p.encode().lower().split() for p in parts])  # lowers ASCII only
-        words = list({w for parts in cut for part in parts for w in part})
-        coded = dict(zip(words, self.encode_words(words)))
+        new = self.learn(set().union(*(part for parts in cut for part in parts)))
         out = []
         for parts, special in zip(cut, marks):
-            ids = [b"".join(map(coded.__getitem__, part)) for part in parts]
+            ids = [b"".join(map(self.recent.__getitem__, part)) for part in parts]
             out.append(ids[0] + b"".join(m.to_bytes(4, "little") + i for m, i in zip(special, ids[1:])))
+        for word in new:
+            if len(word) > self.long_word:
+                del self.recent[word]
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -143,22 +262,20 @@ class FragmentEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> FragmentEncoder:
+def shared_encoder(definition: str, special: bool = True) -> FragmentEncoder:
     """The encoder of this Python worker, kept between tasks."""
-    return FragmentEncoder(definition)
+    return FragmentEncoder(definition, special)
 
 
-def chunks(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``CHUNK_CHARS`` characters."""
-    held, size = [], 0
-    for value in texts:
-        held.append(value.as_py())
-        size += len(held[-1] or "")
-        if size >= CHUNK_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def text_chunks(texts: list[str | None], limit: int = 1 << 22) -> list[slice]:
+    """Runs of texts of about ``limit`` characters, so that little is held at once."""
+    cuts, size, start = [], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= limit:
+            cuts.append(slice(start, i + 1))
+            start, size = i + 1, 0
+    return [*cuts, slice(start, len(texts))] if start < len(texts) else cuts
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -175,14 +292,12 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition.value)
         for batch in batches:
-            done = 0
-            for texts in chunks(batch["text"]):
-                ids = [np.frombuffer(i, "<i4") for i in encoder.encode(texts)]
+            texts = batch["text"].to_pylist()
+            for part in text_chunks(texts):
+                ids = [np.frombuffer(i, "<i4") for i in encoder.encode(texts[part])]
                 ends = np.cumsum([0, *map(len, ids)], dtype="i4")
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(done, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                    [batch["doc_id"][part], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
                      pa.array([encoder.decode(i) for i in ids], pa.string())], ["doc_id", "ids", "decoded"])
-                done += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {SCHEMA}")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.llm.word_encoder import shared_encoder, text_chunks
+from loomgraph.llm.fragment_bpe import shared_encoder, text_chunks
 from loomgraph.session import stage
 from loomgraph.sources.workers import ship_package
 
@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = shared_encoder(definition.value)
+        encoder = shared_encoder(definition.value, special=False)
         for batch in batches:
             keys, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for part in text_chunks(texts):

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomgraph.llm.word_encoder import shared_encoder, text_chunks
+from loomgraph.llm.fragment_bpe import shared_encoder, text_chunks
 from loomgraph.sources.workers import ship_package
 
 BLOCK_TOKENS = 1 << 20
@@ -61,7 +61,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = shared_encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, shard, before = shared_encoder(definition.value, special=False), TaskContext.get().partitionId(), 0
         keys: list = []
         held: list[bytes] = []
 

@@ -4,7 +4,6 @@ The rows are made up here: words of random letters, and odd texts of every kind.
 """
 
 import math
-import os
 import random
 from collections import Counter
 from itertools import permutations
@@ -163,8 +162,15 @@ def test_fragments_encode_and_decode_like_the_tokenizer(docs):
     assert fragment_bpe.encode_documents(docs.filter("false"), definition).count() == 0
 
 
-def test_forgotten_fragments_are_encoded_again():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        encoder = fragment_bpe.FragmentEncoder(f.read(), max_fragments=5)
-    first = encoder.encode(TEXTS)
-    assert [encoder.encode([t])[0] for t in TEXTS] == first
+@pytest.mark.parametrize("special", [True, False])
+def test_odd_words_are_encoded_right_with_a_small_memory(special):
+    definition = q.tokenizer_file("word_bpe_49k.json")
+    encoder = fragment_bpe.FragmentEncoder(definition, special, max_words=5)
+    whole = Tokenizer.from_str(definition)
+    whole.encode_special_tokens = not special
+    odd = ["b" * 49, "c" * 48 + "!", "漢" * 40, "x" * 100 + " y " + "z" * 70 + "'s", "ab" * 3000, "\x00\x01 \x7f",
+           "x\u0301y é’s “Ünï” ÷ ×½ª º", "In İstanbul, İ. \u0958\u093f\u0932\u093e, \ufb2a.", "\u2028a\u2003b",
+           "".join(map(chr, range(32, 1500))), " ".join(map(chr, range(32, 9000)))]
+    for text in TEXTS + odd:
+        want = whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want, (text or "")[:60]
