@@ -140,12 +140,14 @@ class Transducer:
         pieces = regex.findall(SPLIT, text)
         if len(self.pieces) > self.max_pieces:
             self.pieces.clear()
-        long = {}
-        for piece in set(pieces).difference(self.pieces):
-            ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-            (self.pieces if len(piece) <= 48 else long)[piece] = ids
-        known = self.pieces | long if long else self.pieces
-        return b"".join(map(known.__getitem__, pieces))
+        new = set(pieces).difference(self.pieces)
+        for piece in new:
+            self.pieces[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+        ids = b"".join(map(self.pieces.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > 48:
+                del self.pieces[piece]
+        return ids
 
 
 class StreamDecoder:

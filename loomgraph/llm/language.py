@@ -167,18 +167,18 @@ def train_network(docs: DataFrame, usable: Column | bool = True, per_language: i
                   rounds: int = 120) -> ByteNetwork:
     """Train on the labelled rows of ``docs`` (``doc_id, text, lang``) for which ``usable`` holds.
 
-    Each language gives about ``per_language`` rows, chosen by a hash of the id, and of each row
+    Each language gives about ``per_language`` rows, chosen by a hash of id and text, and of each row
     one excerpt of 192 bytes, so the sample is bounded for any corpus.  A text shorter than that
     is repeated.  Without labelled rows the network knows no language.
     """
-    rows = docs.filter(F.lit(usable) if isinstance(usable, bool) else usable).filter(
-        "lang IS NOT NULL AND text IS NOT NULL AND length(text) > 0")
-    counts = docs.filter("lang IS NOT NULL").groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    labelled = docs.filter(F.lit(usable) if isinstance(usable, bool) else usable).filter("lang IS NOT NULL")
+    rows = labelled.filter("length(text) > 0")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     times = F.floor(F.lit(SEGMENT) / F.octet_length("text")).cast("int") + 1
     body = F.encode(F.repeat("text", times), "utf-8")
     at = F.pmod(F.xxhash64("text"), F.octet_length(body) - SEGMENT + 1).cast("int") + 1
     sample = (rows.join(F.broadcast(counts), "lang")  # one row per language
-              .filter(F.pmod(F.xxhash64("doc_id"), F.col("n")) < per_language)
+              .filter(F.pmod(F.xxhash64("doc_id", "text"), F.col("n")) < per_language)
               .select("lang", F.substring(body, at, SEGMENT).alias("part")).collect())
     sample.sort(key=lambda r: (r["part"], r["lang"]))
     languages = sorted({r["lang"] for r in sample})

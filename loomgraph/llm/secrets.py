@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from loomgraph.sources.workers import ship_package
 
 # A value assigned to a telling name, which may be quoted, or a long run of key characters with a
-# digit in it.  Of NAME=value the run is only the value.
+# digit among its first 257.  Of NAME=value the run is only the value.
 CANDIDATE = re.compile(
     r"(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password)|(?<=passwd))[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;]{8,})"
-    r"|(?<![\w+/-])(?=[A-Za-z_+/=-]*\d)(?![A-Za-z_][\w-]*=[\w+/-])[\w+/-][\w+/=-]{15,}",
+    r"|(?<![\w+/-])(?=[\w+/-])(?![A-Za-z_][\w-]*=[\w+/-])(?=[A-Za-z_+/=-]{0,256}\d)[\w+/=-]{16,}",
     re.ASCII)
 TELLING = re.compile(r"(?i)key|token|secret|passw|pwd|auth|credential|bearer")
 HARMLESS = re.compile(r"(?i)commit|sha\d*|md5|hash|checksum|digest|uuid|guid|revision|integrity|order|isbn|card")
