@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomgraph.functions.components import connected_components, within_hops
+from loomgraph.functions.intervals import count_covering
 from loomgraph.functions.ranking import global_rank
 from loomgraph.functions.text import escape_turtle_string, percent_encode_iri
-from loomgraph.model import (BASE_IRI, FOAF_NAME, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
+from loomgraph.model import (BASE_IRI, FOAF_NAME, FOAF_PERSON, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
                              TRIPLE_COLUMNS, WIKIDATA_ENTITY, XSD, XSD_DATE, XSD_GYEAR)
+from loomgraph.session import stage
 
 # A prefixed name's local part: letters of any script, digits, '_' and '-', not first '-'.
 LOCAL_NAME = r"^[\p{L}\p{Nd}_][\p{L}\p{Nd}_-]*$"
@@ -277,6 +279,48 @@ def entity_timeline(triples: DataFrame) -> DataFrame:
         F.when(real, m).alias("month"), F.when(real, d).alias("day"))
 
 
+EVENT = "http://www.cidoc-crm.org/cidoc-crm/E5_Event"
+EVENT_DATE = "http://purl.org/dc/terms/date"
+BIRTH, DEATH = "https://schema.org/birthDate", "https://schema.org/deathDate"
+FIRST_DAY = -4_400_000  # before the year -9999, in days from 1970
+
+
+def covered_days(triples: DataFrame) -> DataFrame:
+    """``subject, predicate, first, last``: the days that a subject's dates under a predicate cover.
+
+    A year or month covers all its days, and several dates also what lies between them.  Days count
+    from ``FIRST_DAY``.
+    """
+    day = lambda month, of_month: F.unix_date(F.make_date("year", month, of_month)) - FIRST_DAY
+    first = day(F.coalesce("month", F.lit(1)), F.coalesce("day", F.lit(1)))
+    month_end = F.unix_date(F.last_day(F.make_date("year", F.coalesce("month", F.lit(12)), F.lit(1)))) - FIRST_DAY
+    last = F.when(F.col("day").isNull(), month_end).otherwise(first)
+    return (entity_timeline(triples).filter("year IS NOT NULL").groupBy("subject", "predicate")
+            .agg(F.min(first).alias("first"), F.max(last).alias("last")))
+
+
+def people_alive_at_events(triples: DataFrame) -> DataFrame:
+    """``event, n_surely, n_possibly``: people born before each event and not dead before it, for all
+    days that their dates and the event's may mean, and for some."""
+    days = stage(covered_days(triples), "covered-days")
+    of_class = lambda iri: (triples.filter((F.col("predicate") == RDF_TYPE) & (F.col("object") == iri))
+                            .select("subject").distinct())
+    dates = lambda predicate, a, b: days.filter(F.col("predicate") == predicate).select(
+        "subject", F.col("first").alias(a), F.col("last").alias(b))
+    people = stage(dates(BIRTH, "b1", "b2").join(dates(DEATH, "d1", "d2"), "subject")
+                   .join(of_class(FOAF_PERSON), "subject", "left_semi"), "lifetimes")
+    events = dates(EVENT_DATE, "e1", "e2").join(of_class(EVENT), "subject", "left_semi")
+
+    def counted(rows: DataFrame, low: str, high: str, first: str, last: str, name: str) -> DataFrame:
+        lifetimes = people.filter(f"{low} <= {high}").select(F.col(low).alias("low"), F.col(high).alias("high"))
+        points = rows.withColumns({"first": F.col(first), "last": F.col(last)})
+        return count_covering(lifetimes, points).withColumnRenamed("n", name).drop("first", "last")
+
+    surely = counted(stage(events, "events"), "b2", "d1", "e1", "e2", "n_surely")
+    return (counted(surely, "b1", "d2", "e2", "e1", "n_possibly")
+            .select(F.col("subject").alias("event"), "n_surely", "n_possibly"))
+
+
 def choose_prefixes(bindings: DataFrame) -> DataFrame:
     """``(prefix, stem, n_files)``: one stem per prefix and a prefix for every stem.
 

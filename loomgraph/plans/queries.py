@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomgraph.functions.pagerank import pagerank
+from loomgraph.functions.paths import shortest_path_edges
+from loomgraph.functions.spelling import similar_pairs
 from loomgraph.model import BASE_IRI, ENTITY_TAGS, NODE_COLUMNS, TRIPLE_COLUMNS
 from loomgraph.operators import entities as E
 from loomgraph.operators import facts as FX
 from loomgraph.operators import graph as G
+from loomgraph.operators import names as N
+from loomgraph.operators import reasoning as RS
 from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
 from loomgraph.plans import pipelines as P
@@ -343,6 +347,14 @@ def publish_linked_pages(spark, data_dir):
                                   _mapping(spark, data_dir), fresh_path(spark, "linked-pages"))
 
 
+def untagged_names(spark, data_dir):
+    """Names of known entities in document texts that nobody has tagged."""
+    nodes = current_nodes(spark, data_dir, keep_text_rows=True)
+    body = H.select_body(nodes, with_attrs=True)
+    return N.untagged_names(body, H.mention_elements(body, _t(spark, data_dir, "render_rules")),
+                            E.resolve_names(nodes, _entities(spark, data_dir, nodes)))
+
+
 def link_mentions(spark, data_dir):
     """Body mentions with the Wikidata IRI of the entity they point at."""
     nodes = current_nodes(spark, data_dir, keep_text_rows=True)
@@ -365,6 +377,15 @@ def mint_iris(spark, data_dir):
     return FX.mint_iris(_t(spark, data_dir, "fact_rows"), _t(spark, data_dir, "phrase_vocab"))
 
 
+def match_misspelled_labels(spark, data_dir, edits: int = 2):
+    """Fact labels that name no registered entity, with the registered ids up to ``edits`` edits away."""
+    ids = _t(spark, data_dir, "entity_registry").select(F.col("xml_id").alias("b"))
+    labels = mint_iris(spark, data_dir).select(F.substring("iri", len(BASE_IRI) + 1, 1 << 30).alias("a")).distinct()
+    unknown = stage(labels.join(ids.withColumnRenamed("b", "a"), "a", "left_anti"), "unknown-labels")
+    return similar_pairs(unknown, ids, edits).select(
+        F.concat(F.lit(BASE_IRI), "a").alias("iri"), F.col("b").alias("xml_id"), "distance")
+
+
 def fact_type_triples(spark, data_dir):
     """Class membership triples from 'has type' facts."""
     return FX.fact_type_triples(*_facts_args(spark, data_dir))
@@ -629,3 +650,20 @@ def graph_release_changes(spark, data_dir, since: str = "2026-05-01 00:00:00+00:
                   facts.filter(F.col("loaded_at") < moment))
     return G.graph_changes(old, release("new", deliveries, facts))
 
+
+
+def people_alive_at_events(spark, data_dir):
+    """For each event of the merged graph, how many people surely and possibly lived at its time."""
+    return G.people_alive_at_events(_merged(spark, data_dir))
+
+
+def derive_statements(spark, data_dir, rules=RS.RULES):
+    """Statements that follow from the merged graph by rules for inverses, chains and subclasses."""
+    return RS.derive_statements(_merged(spark, data_dir), spark.createDataFrame(rules, RS.RULE_COLUMNS))
+
+
+def connection_paths(spark, data_dir, start: str = BASE_IRI + "varnholm",
+                     end: str = BASE_IRI + "varnholm-harbour-gazette"):
+    """Every link of the merged graph on a shortest path between two entities."""
+    edges = stage(G.graph_edges(_merged(spark, data_dir)), "edges")
+    return shortest_path_edges(edges, start, end)
