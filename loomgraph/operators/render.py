@@ -214,31 +214,31 @@ def render_pages(bodies: DataFrame) -> DataFrame:
                          .alias("html"))
 
 
-def _page_table(rows: DataFrame, order: str, caption: str, cells: dict) -> DataFrame:
-    """``(doc_id, table)``: one HTML table per document, a row per row of ``rows``."""
+def _page_table(docs: DataFrame, rows: DataFrame, order: str, caption: str, cells: dict) -> DataFrame:
+    """``(doc_id, table)``: one HTML table per document of ``docs``, a row per row of ``rows``."""
     head = "".join(f"<th>{title}</th>" for title in cells)
     line = F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), escape_html(F.coalesce(value, F.lit(""))),
                                               F.lit("</td>")) for value in cells.values()], F.lit("</tr>\n"))
-    return (rows.groupBy("doc_id")
-            .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"), line.alias("line"))))
-                 .alias("lines"))
+    lines = (rows.groupBy("doc_id")
+             .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"), line.alias("line")))).alias("lines"))
+             .select("doc_id", F.array_join(F.transform("lines", lambda r: r["line"]), "").alias("lines")))
+    return (docs.select("doc_id").join(lines, "doc_id", "left")
             .select("doc_id", F.concat(F.lit(f"<table>\n<caption>{caption}</caption>\n<tr>{head}</tr>\n"),
-                                       F.array_join(F.transform("lines", lambda r: r["line"]), ""),
-                                       F.lit("</table>\n")).alias("table")))
+                                       F.coalesce("lines", F.lit("")), F.lit("</table>\n")).alias("table")))
 
 
 def render_linked_pages(bodies: DataFrame, index: DataFrame, relations: DataFrame) -> DataFrame:
     """Pages with the document's entity index and relations table below the body."""
-    entities = _page_table(index, "xml_id", "Entities", {
+    entities = _page_table(bodies, index, "xml_id", "Entities", {
         "Name": F.col("name"), "Class": F.col("class_iri"),
         "Identifiers": F.array_join("identifiers", ", ")}).withColumnRenamed("table", "entities")
-    related = _page_table(relations, "node_id", "Relations", {
+    related = _page_table(bodies, relations, "node_id", "Relations", {
         "Entity": F.col("active_name"), "Relation": F.col("name"),
         "Related entity": F.col("passive_name")}).withColumnRenamed("table", "related")
-    return (bodies.join(entities, "doc_id", "left").join(related, "doc_id", "left")
+    return (bodies.join(entities, "doc_id").join(related, "doc_id")
             .select("doc_id", "body_html", F.concat(
-                F.lit(PAGE_HEAD), F.col("body_html"), F.lit("\n"), F.coalesce("entities", F.lit("")),
-                F.coalesce("related", F.lit("")), F.lit(PAGE_TAIL)).alias("html")))
+                F.lit(PAGE_HEAD), F.col("body_html"), F.lit("\n"), F.col("entities"), F.col("related"),
+                F.lit(PAGE_TAIL)).alias("html")))
 
 
 def entity_index(nodes: DataFrame, named: DataFrame) -> DataFrame:

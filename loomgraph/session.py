@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,8 +70,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-# Folders and tables staged by this process and not yet removed.
-_staged: list[tuple[SparkSession, str, str | None]] = []
+# Folders and tables staged by the running job.  Every thread has its own, so jobs that run side by
+# side, such as a stream and a query, never remove each other's.
+_staged: ContextVar[list[tuple[SparkSession, str, str | None]] | None] = ContextVar("staged", default=None)
+
+
+def _remember(spark: SparkSession, path: str, table: str | None = None) -> None:
+    job = _staged.get()
+    if job is not None:
+        job.append((spark, path, table))
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -91,15 +99,15 @@ def temporary_stages() -> Iterator[None]:
 
     For jobs that write their results: no DataFrame that they return may read a staged table.
     """
-    kept = len(_staged)
+    token = _staged.set([])
     try:
         yield
     finally:
-        for spark, path, table in _staged[kept:]:
+        for spark, path, table in _staged.get():
             if table:
                 spark.sql(f"DROP TABLE IF EXISTS {table}")
             remove_folder(spark, path)
-        del _staged[kept:]
+        _staged.reset(token)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -110,7 +118,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    _staged.append((spark, path, None))
+    _remember(spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -126,7 +134,7 @@ def stage_clustered(df: DataFrame, name: str, key: str, buckets: int | None = No
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = fresh_path(spark, name)
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    _staged.append((spark, path, table))
+    _remember(spark, path, table)
     (df.write.bucketBy(n, key).sortBy(key).option("path", path).format("parquet")
      .saveAsTable(table))
     return spark.table(table)
