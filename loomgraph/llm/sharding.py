@@ -1,10 +1,11 @@
 """Shards of nearly equal size that never separate equal texts.
 
-Groups of equal texts stand in the order of their hash.  Large groups go first, each to the lightest
-shard.  The smallest capacity up to which a greedy left-to-right filling with the other groups needs
-no more than the wanted number of shards is found by binary search, and the order is cut there.  A
-group larger than that has a shard to itself.  The driver sees the groups as at most 65,536 ranges of
-the hash, so what it holds is bounded for any corpus, and one range is the finest cut.
+Groups of equal texts stand in the order of their hash.  A binary search finds the smallest capacity
+up to which a greedy left-to-right filling needs no more than the wanted number of shards.  The order
+is cut within that capacity, each time as near to an equal share as the groups allow.  Only a group
+larger than a whole share stands apart and has a shard to itself.  The driver sees the groups as at
+most 65,536 ranges of the hash, so what it holds is bounded for any corpus, and one range is the
+finest cut.
 """
 
 from __future__ import annotations
@@ -20,44 +21,49 @@ from loomgraph.session import stage
 RANGE_BITS = 16
 
 
-def fill(ends: np.ndarray, capacity: int, loads: np.ndarray) -> np.ndarray | None:
-    """End index of each shard when filled greedily up to ``capacity``; None if groups are left.
+def fits(before: np.ndarray, shards: int, capacity: int) -> bool:
+    """Whether greedy filling up to ``capacity`` needs no more than ``shards`` shards.
 
-    ``ends`` holds the running total of the group sizes, ``loads`` what each shard has already.
+    ``before`` holds the total size before each group, and the total of all at its end.
     """
-    cuts, done = [], 0
-    for load in loads.tolist():
-        at = int(np.searchsorted(ends, done + max(0, capacity - load), side="right"))
-        cuts.append(at)
-        done = int(ends[at - 1]) if at else 0
-    return np.array(cuts) if cuts[-1] == len(ends) else None
-
+    at = 0
+    for _ in range(shards):
+        at = int(np.searchsorted(before, before[at] + capacity, side="right")) - 1
+    return at == len(before) - 1
 
-def minimax_cuts(sizes: np.ndarray, shards: int, loads: np.ndarray | None = None) -> np.ndarray:
-    """End index of each of ``shards`` contiguous runs, cut at the smallest capacity that suffices.
 
-    Without ``loads`` that is the smallest possible total of the largest run.
-    """
-    if not len(sizes):
-        return np.zeros(shards, int)
-    loads = np.zeros(shards, "int64") if loads is None else loads
-    ends = np.cumsum(sizes)
-    low, high = max(int(sizes.max()), -(-int(ends[-1]) // shards)), int(ends[-1] + loads.max())
+def minimax_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """End index of each of ``shards`` contiguous runs whose largest total is as small as possible."""
+    before = np.concatenate([[0], np.cumsum(sizes)]).astype("int64")
+    total = int(before[-1])
+    low, high = max(int(sizes.max(initial=0)), -(-total // shards)), total
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if fill(ends, middle, loads) is not None else (middle + 1, high)
-    return fill(ends, low, loads)
-
-
-def place_groups(sizes: np.ndarray, shards: int, fine: int = 64) -> np.ndarray:
-    """Shard of each group.  Those above one part in ``fine`` of an equal share count as large."""
-    large = sizes > sizes.sum() / (shards * fine)
-    shard, loads = np.zeros(len(sizes), int), np.zeros(shards, "int64")
-    for i in sorted(np.flatnonzero(large), key=lambda i: -sizes[i]):
-        shard[i] = loads.argmin()
-        loads[shard[i]] += sizes[i]
-    cuts = minimax_cuts(sizes[~large], shards, loads)
-    shard[~large] = np.searchsorted(cuts, np.arange(np.count_nonzero(~large)), side="right")
+        low, high = (low, middle) if fits(before, shards, middle) else (middle + 1, high)
+    earliest = [len(sizes)]  # where each run must end at least, so that the later ones can hold the rest
+    for _ in range(shards - 1):
+        earliest.append(int(np.searchsorted(before, before[earliest[-1]] - low)))
+    cuts, at = [], 0
+    for i, least in enumerate(reversed(earliest), 1):
+        most = int(np.searchsorted(before, before[at] + low, side="right")) - 1
+        even = int(np.abs(before - total * i / shards).argmin())
+        at = min(max(even, least, at), most)
+        cuts.append(at)
+    return np.array(cuts)
+
+
+def place_groups(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each group.  One larger than an equal share of what is left has a shard to itself."""
+    shard, rest, left = np.zeros(len(sizes), int), np.ones(len(sizes), bool), int(sizes.sum())
+    first = 0
+    for i in np.argsort(-sizes, kind="stable"):
+        if sizes[i] * (shards - first) <= left:
+            break
+        shard[i], rest[i] = first, False
+        first, left = first + 1, left - int(sizes[i])
+    if rest.any():
+        cuts = minimax_cuts(sizes[rest], shards - first)
+        shard[rest] = first + np.searchsorted(cuts, np.arange(np.count_nonzero(rest)), side="right")
     return shard
 
 
@@ -66,7 +72,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, row_bytes: int = 8) -> Da
 
     A document weighs its UTF-8 bytes (NULL: none) plus ``row_bytes``.  Slots number the rows of
     a shard from 0 without gaps.  A group of copies larger than a shard's share has
-    one to itself, and the others share the rest evenly.
+    one to itself, and the others share the rest evenly.  Rows that repeat an id are placed each by
+    their own text; those with a NULL id too.  An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(
