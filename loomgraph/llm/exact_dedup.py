@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from loomgraph.session import stage
 
+BITS_PER_ROW = 16
+MAX_BITS = 1 << 30
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -40,19 +42,21 @@ def is_set(bitmap: Column, at: Column) -> Column:
     return F.coalesce(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1, F.lit(False))
 
 
-def exact_duplicates(docs: DataFrame, bits: int = 1 << 27, hash_count: int = 2) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bits: int | None = None, hash_count: int = 2) -> DataFrame:
     """One row per document with the document that its group of equal texts keeps.
 
     Texts are equal when identical without white space (NULL counts as empty).  The row with the
-    longest original text stays, then the smallest ``doc_id``.  ``bits`` fixes the size of the
-    broadcast filter (16 MB by default).  A corpus too large for it sends more rows to the
-    shuffle and gets the same result.  Rows that repeat a ``doc_id`` count as separate copies
+    longest original text stays, then the smallest ``doc_id``.  The broadcast filter has
+    ``bits`` bits, by default 16 a row and at most 2^30 (128 MB).  A corpus too large for it sends
+    more rows to the shuffle and gets the same result.  Rows that repeat a ``doc_id`` count as separate copies
     but share its verdict when their texts tie.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(
         "doc_id", F.char_length(text).alias("n"),
         F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest")), "digests")
+    if bits is None:
+        bits = min(MAX_BITS, 1 << (BITS_PER_ROW * max(rows.count(), 1 << 12) - 1).bit_length())
     filters = stage(repeated_positions(rows, bits, hash_count), "repeated-bits")
     tested = rows
     hits = []

@@ -126,6 +126,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
     tasks = packed.select(F.max(task)).first()[0]
     left = packed.filter("open").select("doc_id", "start", "length", "doc_tokens", "ids",
                                         (task / merge_tasks).cast("int").alias("meet"))
-    merged = (left.repartition((tasks or 0) // merge_tasks + 1, "meet").drop("meet")
+    merged = (left.repartitionById((tasks or 0) // merge_tasks + 1, "meet").drop("meet")
               .mapInArrow(again, schema))
     return packed.filter("NOT open").unionByName(merged).drop("open")

@@ -161,8 +161,8 @@ def train_quality(docs: DataFrame, labels: DataFrame | None = None, sample_rows:
     """Learn to score documents from ``docs`` (``doc_id, text``).
 
     Vote patterns are counted over all documents; there are at most 4,096.  The scorer is trained
-    on about ``sample_rows`` documents chosen by a hash of the id.  ``labels`` only adds words to
-    the lists that the toxicity heuristics look for.
+    on about ``sample_rows`` documents chosen by a hash of the id, or of the text where there is no
+    id.  ``labels`` only adds words to the lists that the toxicity heuristics look for.
     """
     ship_package(docs.sparkSession)
     lexicons = toxic_lexicons(docs, labels) if labels is not None else [INSULTS] * LEXICONS
@@ -184,7 +184,8 @@ def train_quality(docs: DataFrame, labels: DataFrame | None = None, sample_rows:
     counted = dict(map(tuple, counts.collect()))
     labelled = defect_labels(counted) if counted else {}
     total = max(1, sum(counted.values()))
-    sample = (docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(total)) < sample_rows)
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id", F.lit(1)))
+    sample = (docs.filter(F.pmod(key, F.lit(total)) < sample_rows)
               .select("text").mapInArrow(describe, "x array<bigint>, votes int").toPandas())
     rows = sorted(((np.sort(np.array(x, "int64")), labelled[int(v)]) for x, v in zip(sample.x, sample.votes)),
                   key=lambda r: xxhash.xxh64_intdigest(r[0].tobytes()))

@@ -1,6 +1,7 @@
 """Winnowed document fingerprints, as SQL expressions only.
 
-Every run of ``gram_words`` consecutive words is hashed.  Of every ``window`` consecutive hashes
+Every run of ``gram_words`` consecutive words has a rolling hash: the hashes of its words, each rotated
+by its distance from the end, combined by exclusive or.  Every word is thus hashed once.  Of every ``window`` consecutive hashes
 the smallest is chosen, the rightmost one on ties, and kept with its position.  Two texts that
 share a passage of at least ``gram_words + window - 1`` words therefore share a fingerprint
 entry, and the positions say where.  A word is a run of non-space characters; runs of more than
@@ -10,6 +11,7 @@ entry, and the positions say where.  A word is a run of non-space characters; ru
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+def rotated(value: Column, places: int) -> Column:
+    """A long with its bits rotated to the left."""
+    return value if not places % 64 else F.shiftleft(value, places % 64).bitwiseOR(
+        F.shiftrightunsigned(value, 64 - places % 64))
+
+
 def winnow(text: Column, gram_words: int = 4, window: int = 8) -> Column:
     """Fingerprint of a text: distinct entries in text order; ``window`` is a power of two.
 
@@ -32,17 +40,20 @@ def winnow(text: Column, gram_words: int = 4, window: int = 8) -> Column:
     Texts with fewer hashes than a window get the minimum of those they have.
     """
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    hashed = F.transform(words, lambda word: F.xxhash64(word))
 
-    def entries(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - gram_words, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(w, i + j) for j in range(gram_words)))
-                           .bitwiseAND(F.lit(~POSITION_MASK)).bitwiseOR(F.lit(POSITION_MASK) - i))
+    def entries(h: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(h) - gram_words, F.lit(0)))
+        gram = lambda i: reduce(Column.bitwiseXOR, (
+            rotated(F.coalesce(F.get(h, i + j), F.lit(0)), gram_words - 1 - j) for j in range(gram_words)))
+        return F.transform(starts, lambda i: gram(i).bitwiseAND(F.lit(~POSITION_MASK))
+                           .bitwiseOR(F.lit(POSITION_MASK) - i))
 
     def widened(minima: Column, span: int) -> Column:
         """Minima of windows twice as long as ``span``."""
         return let(minima, lambda m: F.transform(m, lambda x, i: F.least(x, F.get(m, i + span))))
 
-    minima, span = let(words, entries), 1
+    minima, span = let(hashed, entries), 1
     while span < window:
         minima, span = widened(minima, span), span * 2
     whole = let(minima, lambda m: F.slice(m, F.lit(1), F.greatest(F.size(m) - window + 1, F.lit(1))))
