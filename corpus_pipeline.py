@@ -15,10 +15,17 @@ from loomgraph.session import stage
 from loomgraph.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame, *added: str) -> tuple[DataFrame, list]:
+    """``docs`` with columns named like those that an operator adds renamed, and how to restore them."""
+    names = {c: f"_input_{c}" if c.lower() in added else c for c in docs.columns}
+    return docs.withColumnsRenamed(names), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train_quality(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge_quality(docs, model).filter("accepted").select(docs.columns)
+    renamed, restored = set_aside(docs, "defect", "accepted")
+    return quality.judge_quality(renamed, model).filter("accepted").select(restored)
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -48,10 +55,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
-    return (secrets.scan_secrets(docs, dictionary_words())
+    renamed, restored = set_aside(docs, "findings", "redacted")
+    return (secrets.scan_secrets(renamed, dictionary_words())
             .withColumn("n_chars", F.when(F.col("text") == F.col("redacted"), F.col("n_chars"))
                         .otherwise(F.char_length("redacted").cast(docs.schema["n_chars"].dataType)))
-            .withColumn("text", F.col("redacted")).select(docs.columns))
+            .withColumn("text", F.col("redacted")).select(restored))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
