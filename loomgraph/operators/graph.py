@@ -15,6 +15,7 @@ from loomgraph.functions.components import connected_components, within_hops
 from loomgraph.functions.intervals import count_covering
 from loomgraph.functions.ranking import global_rank
 from loomgraph.functions.text import escape_turtle_string, percent_encode_iri
+from loomgraph.functions.triangles import count_triangles
 from loomgraph.model import (BASE_IRI, FOAF_NAME, FOAF_PERSON, OWL_SAME_AS, RDF_TYPE, SCHEMA_NAME,
                              TRIPLE_COLUMNS, WIKIDATA_ENTITY, XSD, XSD_DATE, XSD_GYEAR)
 from loomgraph.session import stage
@@ -299,6 +300,19 @@ def covered_days(triples: DataFrame) -> DataFrame:
             .agg(F.min(first).alias("first"), F.max(last).alias("last")))
 
 
+def entity_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``iri, n_neighbours, n_triangles, clustering`` of every vertex.
+
+    ``clustering`` is the share of its pairs of neighbours that are neighbours themselves, NULL with
+    fewer than two neighbours.
+    """
+    counts = count_triangles(edges).withColumnRenamed("id", "iri")
+    n, triangles = (F.coalesce(c, F.lit(0).cast("long")) for c in ("n_neighbours", "n_triangles"))
+    return vertices.select("iri").join(counts, "iri", "left").select(
+        "iri", n.alias("n_neighbours"), triangles.alias("n_triangles"),
+        F.when(n > 1, triangles / (n * (n - 1) / 2)).alias("clustering"))
+
+
 def people_alive_at_events(triples: DataFrame) -> DataFrame:
     """``event, n_surely, n_possibly``: people born before each event and not dead before it, for all
     days that their dates and the event's may mean, and for some."""

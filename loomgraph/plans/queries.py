@@ -23,6 +23,7 @@ from loomgraph.operators import names as N
 from loomgraph.operators import reasoning as RS
 from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
+from loomgraph.operators import search as S
 from loomgraph.plans import pipelines as P
 from loomgraph.plans.documents import DocumentMapping, current_nodes
 from loomgraph.plans.revisions import entity_revision_history as _entity_revision_history
@@ -355,6 +356,17 @@ def untagged_names(spark, data_dir):
                             E.resolve_names(nodes, _entities(spark, data_dir, nodes)))
 
 
+def search_documents(spark, data_dir, terms=("varnholm", "customs office")):
+    """Documents with any of the words or phrases, the most relevant with the highest score.
+
+    Writes a word index first; ``WordIndex(spark, path).search`` answers further searches from it.
+    """
+    body = stage(_body(spark, data_dir), "bodies")
+    structure = H.map_structure(body, _t(spark, data_dir, "render_rules"))
+    index = S.WordIndex(spark, fresh_path(spark, "word-index"))
+    return index.write(body.select("doc_id"), S.text_blocks(body, structure)).search(terms)
+
+
 def link_mentions(spark, data_dir):
     """Body mentions with the Wikidata IRI of the entity they point at."""
     nodes = current_nodes(spark, data_dir, keep_text_rows=True)
@@ -624,6 +636,13 @@ def entity_pagerank(spark, data_dir):
     return pagerank(vertices, edges).withColumnRenamed("id", "iri")
 
 
+def entity_clustering(spark, data_dir):
+    """How many neighbours of every entity of the merged graph are linked to each other."""
+    merged = _merged(spark, data_dir)
+    edges = stage(G.graph_edges(merged), "edges")
+    return G.entity_clustering(G.graph_vertices(merged, edges), edges)
+
+
 def entity_timeline(spark, data_dir):
     """Dated statements of the merged graph with the year, month and day they name."""
     return G.entity_timeline(_merged(spark, data_dir))
