@@ -28,6 +28,7 @@ from loomgraph.plans import pipelines as P
 from loomgraph.plans.documents import DocumentMapping, current_nodes
 from loomgraph.plans.revisions import entity_revision_history as _entity_revision_history
 from loomgraph.plans.revisions import revision_changes as _revision_changes
+from loomgraph.plans.revisions import revision_text_changes as _revision_text_changes
 from loomgraph.plans.store import DocumentGraphStore
 from loomgraph.session import fresh_path, stage
 from loomgraph.sinks.turtle import write_turtle as _write_turtle
@@ -242,6 +243,11 @@ def entity_revision_history(spark, data_dir):
     return _entity_revision_history(_t(spark, data_dir, "tei_docs"), _mapping(spark, data_dir))
 
 
+def revision_text_changes(spark, data_dir):
+    """Words that each document's latest revision added to or removed from its text."""
+    return _revision_text_changes(_t(spark, data_dir, "tei_docs"), _t(spark, data_dir, "render_rules"))
+
+
 def refresh_graph_batch(spark, data_dir, batch_date: str | None = None):
     """Upsert one load batch into a document graph built from the earlier batches.
 

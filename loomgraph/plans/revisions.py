@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomgraph.functions.alignment import common_words
 from loomgraph.model import TRIPLE_COLUMNS
+from loomgraph.operators.render import map_structure, select_body
+from loomgraph.operators.search import text_blocks
 from loomgraph.plans.documents import DocumentMapping, document_triples, shred_documents
 from loomgraph.session import stage
+from loomgraph.sources.workers import ship_package
 
 _SEP = "\u0000rev"
+TEXT_CHANGES = ("doc_id string, n_kept bigint, n_removed bigint, n_added bigint, "
+                "changes array<struct<change:string,position:int,word:string>>")
 
 
 def last_two_revisions(tei_docs: DataFrame) -> DataFrame:
     """Per doc_id with two or more distinct delivery times: the latest revision (rank 1)
-    and the best one at the next lower time (rank 2); ties go to the greatest xml."""
-    times = Window.partitionBy("doc_id").orderBy(F.col("received_at").desc())
-    ranked = tei_docs.withColumn("rank", F.dense_rank().over(times)).filter(F.col("rank") <= 2)
-    best = (ranked.groupBy("doc_id", "rank")
-            .agg(F.max(F.struct(F.col("xml").isNotNull().alias("has"), F.col("xml"))).alias("b")))
-    two = best.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (best.join(two.filter(F.col("_n") == 2), "doc_id", "left_semi")
+    and the best one at the next lower time (rank 2); ties go to the greatest xml.
+
+    Only delivery times are ranked; texts are read for the two that count.
+    """
+    newest = Window.partitionBy("doc_id").orderBy(F.col("received_at").desc())
+    times = (tei_docs.select("doc_id", "received_at").distinct()
+             .withColumn("rank", F.row_number().over(newest)).filter("rank <= 2"))
+    times = times.join(times.filter("rank = 2").select("doc_id"), "doc_id", "left_semi")
+    return (tei_docs.join(times, ["doc_id", "received_at"]).groupBy("doc_id", "rank")
+            .agg(F.max(F.struct(F.col("xml").isNotNull().alias("has"), "xml")).alias("b"))
             .select("doc_id", "rank", F.col("b.xml").alias("xml")))
 
 
@@ -45,6 +57,45 @@ def revision_changes(tei_docs: DataFrame, mapping: DocumentMapping) -> DataFrame
     return added.unionByName(removed).select("doc_id", "change", *TRIPLE_COLUMNS)
 
 
+def revision_text_changes(tei_docs: DataFrame, render_rules: DataFrame) -> DataFrame:
+    """Words that the latest revision of each document took out of or put into its text.
+
+    Compares the bodies of the same two revisions as ``revision_changes`` and keeps as many words in
+    their order as possible.  ``changes`` lists the others: removed ones with their place in the
+    previous text, added ones with theirs in the latest.  A revision without a readable body has no words.
+    """
+    ship_package(tei_docs.sparkSession)
+    revs = stage(last_two_revisions(tei_docs), "two-revisions")
+    units = revs.select(F.concat("doc_id", F.lit(_SEP), F.col("rank").cast("string")).alias("doc_id"), "xml")
+    body = stage(select_body(shred_documents(units.repartition("doc_id")), with_attrs=True), "revision-bodies")
+    blocks = text_blocks(body, map_structure(body, render_rules))
+    unit = F.split(F.col("doc_id"), _SEP)
+    texts = (blocks.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("blocks"))
+             .select(unit.getItem(0).alias("doc_id"), unit.getItem(1).cast("int").alias("rank"),
+                     F.array_join("blocks.text", " ").alias("text")))
+    text_of = lambda rank: F.coalesce(F.max(F.when(F.col("rank") == rank, F.col("text"))), F.lit(""))
+    pairs = (revs.select("doc_id", "rank").join(texts, ["doc_id", "rank"], "left")
+             .groupBy("doc_id").agg(text_of(2).alias("previous"), text_of(1).alias("latest")))
+    return pairs.mapInArrow(_compare_texts, TEXT_CHANGES)
+
+
+def _compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    change = pa.list_(pa.struct([("change", pa.string()), ("position", pa.int32()), ("word", pa.string())]))
+    for batch in batches:
+        counts, changes = [], []
+        for previous, latest in zip(batch["previous"].to_pylist(), batch["latest"].to_pylist()):
+            old, new = previous.split(), latest.split()
+            kept = common_words(old, new)
+            counts.append((len(kept), len(old) - len(kept), len(new) - len(kept)))
+            changes.append([{"change": name, "position": i, "word": word}
+                            for name, words, stay in (("removed", old, {i for i, _ in kept}),
+                                                      ("added", new, {j for _, j in kept}))
+                            for i, word in enumerate(words) if i not in stay])
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3)),
+             pa.array(changes, change)], ["doc_id", "n_kept", "n_removed", "n_added", "changes"])
+
+
 def all_revisions(tei_docs: DataFrame) -> DataFrame:
     """Every distinct delivery time of every document as a numbered revision.
 

@@ -27,3 +27,24 @@ def current(rows):
 def parse(xml):
     """The root element, or None for a document that cannot be processed."""
     return None if problem(xml) else ET.fromstring(xml.removeprefix("\ufeff"))
+
+
+def body_blocks(root, separating):
+    """The texts of a document's body between starts and ends of separating elements; None without a body."""
+    parts = [""]
+
+    def walk(element):
+        apart = element.tag in separating
+        parts.extend([""] * apart)
+        parts[-1] += element.text or ""
+        for child in element:
+            walk(child)
+            parts[-1] += child.tail or ""
+        parts.extend([""] * apart)
+
+    body = root.find(f"{TEI}text/{TEI}body")
+    if body is None:
+        return None
+    body.tail = None
+    walk(body)
+    return parts

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from plain_xml import TEI, current, parse, table
+from plain_xml import TEI, body_blocks, current, parse, table
 
 from loomgraph.functions.triangles import count_triangles
 from loomgraph.operators import graph as G
@@ -41,33 +41,12 @@ def found(df):
     return {r["doc_id"]: (r["n_hits"], pytest.approx(r["score"], rel=1e-9)) for r in df.collect()}
 
 
-def body_blocks(root, separating):
-    """Words of a document's body, apart where a separating element starts or ends."""
-    parts = [""]
-
-    def walk(element):
-        apart = element.tag in separating
-        parts.extend([""] * apart)
-        parts[-1] += element.text or ""
-        for child in element:
-            walk(child)
-            parts[-1] += child.tail or ""
-        parts.extend([""] * apart)
-
-    body = root.find(f"{TEI}text/{TEI}body")
-    if body is None:
-        return None
-    body.tail = None
-    walk(body)
-    return [words(p) for p in parts]
-
-
 def test_search_equals_reading_every_document(spark, sf0001):
     rules = [r for r in table(sf0001, "render_rules") if r["type"] is None and r["html_tag"] != "span"]
     separating = {TEI + r["tag"] for r in rules}
     roots = {r["doc_id"]: parse(r["xml"]) for r in current(table(sf0001, "tei_docs"))}
     blocks = {d: body_blocks(root, separating) for d, root in roots.items() if root is not None}
-    blocks = {d: parts for d, parts in blocks.items() if parts is not None}
+    blocks = {d: [words(p) for p in parts] for d, parts in blocks.items() if parts is not None}
     want = plain_search(blocks, ["varnholm", "customs office"])
     assert want and found(queries.search_documents(spark, sf0001)) == want
 
