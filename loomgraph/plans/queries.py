@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomgraph.functions.communities import communities
 from loomgraph.functions.pagerank import pagerank
 from loomgraph.functions.paths import shortest_path_edges
 from loomgraph.functions.spelling import similar_pairs
@@ -649,6 +650,15 @@ def entity_clustering(spark, data_dir):
     return G.entity_clustering(G.graph_vertices(merged, edges), edges)
 
 
+def entity_communities(spark, data_dir):
+    """Groups of entities of the merged graph that are linked more closely inside than to each other."""
+    merged = _merged(spark, data_dir)
+    edges = stage(G.graph_edges(merged), "edges")
+    found = stage(communities(G.graph_vertices(merged, edges).select(F.col("iri").alias("id")), edges), "communities")
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    return found.join(sizes, "community").select(F.col("id").alias("iri"), "community", "community_size")
+
+
 def entity_timeline(spark, data_dir):
     """Dated statements of the merged graph with the year, month and day they name."""
     return G.entity_timeline(_merged(spark, data_dir))
