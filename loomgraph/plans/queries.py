@@ -18,6 +18,7 @@ from loomgraph.functions.paths import shortest_path_edges
 from loomgraph.functions.spelling import similar_pairs
 from loomgraph.model import BASE_IRI, ENTITY_TAGS, NODE_COLUMNS, TRIPLE_COLUMNS
 from loomgraph.operators import entities as E
+from loomgraph.operators import equality as EQ
 from loomgraph.operators import facts as FX
 from loomgraph.operators import graph as G
 from loomgraph.operators import names as N
@@ -491,6 +492,11 @@ def rejected_turtle_files(spark, data_dir):
     return TTL.rejected_turtle_files(_t(spark, data_dir, "turtle_exports"))
 
 
+def equal_exports(spark, data_dir):
+    """For every readable exported file, the first file that holds the same graph and how many do."""
+    return EQ.equal_files(_t(spark, data_dir, "turtle_exports"))
+
+
 def _combined(spark, data_dir):
     return G.distinct_triples(TTL.scan_turtle(_t(spark, data_dir, "turtle_exports")))
 
