@@ -38,6 +38,7 @@ from loomgraph.sources import csv_files as CSV
 from loomgraph.sources import turtle as TTL
 from loomgraph.sources import xml as X
 from loomgraph.sources.tables import read_table
+from loomgraph.streaming import conflicts as SC
 from loomgraph.streaming import documents as SD
 from loomgraph.streaming import facts as SF
 
@@ -267,18 +268,11 @@ def refresh_graph_batch(spark, data_dir, batch_date: str | None = None):
     return store.graph()
 
 
-def compact_document_store(spark, data_dir, loads=4):
-    """Load all deliveries in order of their batch date, compact the store and list what it holds.
-
-    The dates are dealt to ``loads`` loads, each of consecutive dates.
-    """
-    docs = _t(spark, data_dir, "tei_docs")
+def compact_document_store(spark, data_dir):
+    """Load all deliveries, one batch date after another, compact the store and list what it holds."""
     store = DocumentGraphStore(spark, fresh_path(spark, "document-store"),
                                DocumentMapping.load(spark, data_dir))
-    dates = sorted(r["batch_date"] for r in docs.select("batch_date").distinct().collect())
-    step = max(1, -(-len(dates) // loads))
-    for part in (dates[i:i + step] for i in range(0, len(dates), step)):
-        store.apply(docs.filter(F.col("batch_date").between(part[0], part[-1])), part[0])
+    store.apply_in_order(_t(spark, data_dir, "tei_docs"), "batch_date")
     store.compact()
     return store.contents()
 
@@ -614,6 +608,16 @@ def sameas_conflicts(spark, data_dir):
     return G.sameas_conflicts(_merged(spark, data_dir))
 
 
+def watch_identity_conflicts(spark, data_dir):
+    """Watch documents and fact rows arrive and return the alerts for entities with several Wikidata items."""
+    facts = _fact_mapping(spark, data_dir)
+    watch = SC.ConflictWatch(spark, fresh_path(spark, "identity-conflicts"), _mapping(spark, data_dir),
+                             facts.phrase_vocab, facts.class_vocab)
+    folder = data_dir.rstrip("/")
+    SC.start_conflict_watch(watch, f"{folder}/tei_docs.parquet", f"{folder}/fact_rows.parquet").awaitTermination()
+    return watch.alerts()
+
+
 def class_conflicts(spark, data_dir):
     """Subjects with more than one class after merging."""
     return G.class_conflicts(_merged(spark, data_dir))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomgraph.model import TRIPLE_COLUMNS
@@ -39,6 +39,7 @@ TRIPLES = ("doc_id string, subject string, predicate string, object string, "
 APPLIED = "n_current bigint, replaces array<string>, load string"
 QUARANTINE = "doc_id string, received_at timestamp, reason string, load string"
 LOGS = ("quarantine", "triples", "revisions", "applied")
+UNIT = "\x1f"  # stands between load and document where one job maps the revisions of many loads
 
 
 class DocumentGraphStore:
@@ -78,13 +79,15 @@ class DocumentGraphStore:
         replaced = done.select(F.explode("replaces").alias("load"))
         return done.select("load").distinct().join(replaced, "load", "left_anti")
 
-    def current_revisions(self, apart_from: str | None = None) -> DataFrame:
+    def current_revisions(self, apart_from: str | DataFrame | None = None) -> DataFrame:
         """``doc_id, received_at, digest, load`` of the current revision of every document.
 
-        ``apart_from`` names a load to leave out.
+        ``apart_from`` names a load to leave out, or holds several in its column ``load``.
         """
         revs = self._log("revisions", REVISIONS).join(self.applied_loads(), "load", "left_semi")
-        if apart_from is not None:
+        if isinstance(apart_from, DataFrame):
+            revs = revs.join(apart_from, "load", "left_anti")
+        elif apart_from is not None:
             revs = revs.filter(F.col("load") != apart_from)
         time, text = ["doc_id", "received_at"], F.struct("digest", "load")
         last = stage(revs.groupBy(*time).agg(F.min(text).alias("low"), F.max(text).alias("high"))
@@ -120,6 +123,46 @@ class DocumentGraphStore:
         self._write(kept.select("doc_id", "received_at", "digest", "xml", "batch_date"), "revisions", load)
         return self._finish(load, [])
 
+    @temporary_stages()
+    def apply_in_order(self, deliveries: DataFrame, load: str) -> None:
+        """Apply one load for every value of the column ``load``, in their order, in a single job.
+
+        The store then holds the loads that ``apply`` would have left one after another: of every
+        document, the revisions that were newer than all before them.  Meant for taking over a history of
+        deliveries, where many loads are small.  The loads must be new to the store, or all of
+        them are repeated together after a stop.
+        """
+        unit = F.concat(F.col(load).cast("string"), F.lit(UNIT), F.col("doc_id"))
+        of_unit = {"load": F.substring_index("doc_id", UNIT, 1),
+                   "doc_id": F.expr(f"substring(doc_id, instr(doc_id, '{UNIT}') + 1)")}
+        units = deliveries.withColumn("doc_id", unit)
+        found = stage(latest_revisions(units).drop("n_deliveries").withColumns(of_unit).withColumn(
+            "digest", F.when(F.col("xml").isNull(), "").otherwise(F.sha2("xml", 256))), "delivered-revisions")
+        loads = deliveries.select(F.col(load).cast("string").alias("load")).distinct()
+        known = self.current_revisions(apart_from=loads).select(
+            "doc_id", "received_at", "digest", F.lit("").alias("load"))
+        earlier = F.max(F.struct("received_at", "digest")).over(
+            Window.partitionBy("doc_id").orderBy("load").rowsBetween(Window.unboundedPreceding, -1))
+        now, before = F.struct("received_at", "digest"), F.col("before")
+        newer = before.isNull() | (F.col("received_at") >= before["received_at"]) & (now != before)
+        times = (found.select("doc_id", "received_at", "digest", "load").unionByName(known)
+                 .withColumn("before", earlier).filter((F.col("load") != "") & newer).select("doc_id", "load"))
+        kept = stage(found.join(times, ["doc_id", "load"], "left_semi"), "new-revisions")
+        texts = kept.select(F.concat("load", F.lit(UNIT), "doc_id").alias("doc_id"), "xml").repartition("doc_id")
+        triples = document_triples(shred_documents(texts, keep_text_rows=False), self.mapping)
+        counts = kept.groupBy("load").agg(F.count(F.lit(1)).alias("n_current"))
+        applied = loads.join(counts, "load", "left").select(
+            F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+            F.array().cast("array<string>").alias("replaces"), "load")
+        paths = [f"{self.root}/{log}/load={r['load']}" for r in loads.collect() for log in LOGS]
+        self._made.update(path for path in paths if not folder_exists(self.spark, path))
+        for log, rows in (("quarantine", quarantine_documents(units).withColumns(of_unit)),
+                          ("triples", triples.withColumns(of_unit)),
+                          ("revisions", kept.select("doc_id", "received_at", "digest", "xml", "batch_date", "load")),
+                          ("applied", applied)):
+            (rows.repartition("load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load").parquet(f"{self.root}/{log}"))
+
     @temporary_stages()
     def compact(self) -> list[str]:
         """Replace all loads by one that holds only current revisions, their triples and problems.
@@ -150,6 +193,11 @@ class DocumentGraphStore:
         return self._log("triples", TRIPLES).join(
             self.current_revisions(), ["doc_id", "load"], "left_semi").drop("load")
 
+    def triples_of_load(self, load: str) -> DataFrame:
+        """Triples of the documents that a load gave a new revision, those of older revisions included."""
+        renewed = self._log("revisions", REVISIONS).filter(F.col("load") == load).select("doc_id").distinct()
+        return self._log("triples", TRIPLES).join(renewed, "doc_id", "left_semi")
+
     def contents(self) -> DataFrame:
         """``doc_id, received_at, n_triples`` of the current revision of every document."""
         current = self.current_revisions()

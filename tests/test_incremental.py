@@ -64,10 +64,32 @@ def test_compacted_store_holds_the_current_revisions(spark, sf0001):
     counts = dict(document_triples(current_nodes(spark, sf0001, keep_text_rows=False), m)
                   .groupBy("doc_id").count().collect())
     latest = latest_revisions(read_table(spark, sf0001, "tei_docs")).collect()
-    got = {tuple(r) for r in queries.compact_document_store(spark, sf0001, loads=2).collect()}
+    got = {tuple(r) for r in queries.compact_document_store(spark, sf0001).collect()}
     assert got == {(r["doc_id"], r["received_at"], counts.get(r["doc_id"], 0)) for r in latest}
 
 
+def test_loads_taken_over_together_equal_single_loads(spark, vocab_dir):
+    texts = [SAMPLE_XML.replace("Mira Holt<", f"Mira Holt {name}<") for name in "ABCD"]
+    history = [("d", texts[1], "2025-01-02 00:00:00", "1"), ("d", texts[0], "2025-01-01 00:00:00", "2"),
+               ("d", texts[1], "2025-01-02 00:00:00", "3"), ("d", texts[2], "2025-01-02 00:00:00", "4"),
+               ("e", None, "2025-01-01 00:00:00", "4"), ("d", texts[3], "2025-01-03 00:00:00", "5"),
+               ("d", "<broken", "2025-01-02 12:00:00", "5"), ("d", texts[0], "2025-01-01 00:00:00", "6")]
+    m, stores = mapping(spark, vocab_dir), []
+    for together in (True, False):
+        store = DocumentGraphStore(spark, fresh_path(spark, "store-test"), m)
+        store.apply(deliveries(spark, [("f", SAMPLE_XML, "2025-01-01 00:00:00", "0")]), "0")
+        if together:
+            store.apply_in_order(deliveries(spark, history), "batch_date")
+        else:
+            for date in "123456":
+                store.apply(deliveries(spark, [h for h in history if h[3] == date]), date)
+        stores.append(store)
+    state = lambda s: (rows(s.contents()), rows(s.document_triples()), rows(s.quarantine()), rows(s.applied_loads()))
+    assert state(stores[0]) == state(stores[1])
+    before = triples(stores[0].graph())
+    assert stores[0].compact() == [] and triples(stores[0].graph()) == before
+
+
 def _split_into_files(df, folder, parts, seed):
     chunks = df.randomSplit([1.0] * parts, seed)
     for chunk in chunks[::-1]:
