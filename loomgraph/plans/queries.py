@@ -22,6 +22,7 @@ from loomgraph.operators import equality as EQ
 from loomgraph.operators import facts as FX
 from loomgraph.operators import graph as G
 from loomgraph.operators import names as N
+from loomgraph.operators import patterns as PT
 from loomgraph.operators import reasoning as RS
 from loomgraph.operators import relations as R
 from loomgraph.operators import render as H
@@ -707,6 +708,16 @@ def derive_statements(spark, data_dir, rules=RS.RULES):
     return RS.derive_statements(_merged(spark, data_dir), spark.createDataFrame(rules, RS.RULE_COLUMNS))
 
 
+WORKS_AND_PLACES = [("?person", "https://schema.org/workLocation", "?place"),
+                    ("?work", "https://schema.org/author", "?person"),
+                    ("?work", "https://schema.org/publisher", "?publisher")]
+
+
+def query_graph(spark, data_dir, patterns=WORKS_AND_PLACES):
+    """Answers of the merged graph to triple patterns; by default who worked where and wrote what for whom."""
+    return PT.match_patterns(_merged(spark, data_dir), patterns)
+
+
 def connection_paths(spark, data_dir, start: str = BASE_IRI + "varnholm",
                      end: str = BASE_IRI + "varnholm-harbour-gazette"):
     """Every link of the merged graph on a shortest path between two entities."""
