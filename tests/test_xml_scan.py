@@ -1,13 +1,15 @@
 """Shredding: order, namespaces, mixed content and refusal, against the standard library's
 ElementTree as a brute-force check."""
 
+import tracemalloc
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loomgraph.sources.tables import read_table
-from loomgraph.sources.xml import (current_documents, latest_revisions, problem,
+from loomgraph.sources.xml import (_shredder, current_documents, latest_revisions, problem,
                                    quarantine_documents, scan_xml_nodes, shred)
 
 
@@ -110,3 +112,16 @@ def test_quarantine_keeps_repeats(spark):
           .withColumn("received_at", F.current_timestamp()))
     got = sorted((r["doc_id"], r["reason"]) for r in quarantine_documents(df).collect())
     assert got == [("a", "missing"), ("a", "missing"), ("b", "malformed"), ("d", "doctype")]
+
+
+def test_memory_does_not_follow_the_documents_of_a_batch():
+    def peak(n):
+        texts = [f"<a><!--{'x' * 50_000}-->{'<b/>' * 100}</a>"] * n
+        batch = pa.RecordBatch.from_pydict({"doc_id": [str(i) for i in range(n)], "xml": texts})
+        tracemalloc.start()
+        assert sum(b.num_rows for b in _shredder(False)(iter([batch]))) == 101 * n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(400) < 1.5 * peak(100)
