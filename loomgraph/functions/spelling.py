@@ -49,7 +49,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, edits: int = 2, long: int =
     The distance is the smallest number of characters to insert, delete or replace.  NULLs match
     nothing and repeats change nothing.  ``long`` must exceed ``edits``.
     """
-    ship_package(left.sparkSession)
+    spark = left.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def listed(df: DataFrame, name: str, wanted: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +61,12 @@ def similar_pairs(left: DataFrame, right: DataFrame, edits: int = 2, long: int =
                     yield pa.RecordBatch.from_pydict({name: pa.array([r[0] for r in rows], pa.string()),
                                                       "key": pa.array([r[1] for r in rows], pa.string())})
 
-        listing = df.select(name).filter(F.col(name).isNotNull()).distinct().mapInArrow(run, f"{name} string, key string")
+        # The strings take little room, so Spark would leave them in few tasks; their forms take much.
+        strings = df.select(name).filter(F.col(name).isNotNull()).distinct().repartition(tasks, F.xxhash64(name))
+        listing = strings.mapInArrow(run, f"{name} string, key string")
         return listing.select(name, F.xxhash64("key").alias("key"))
 
     distance = F.levenshtein("a", "b", edits)  # -1 beyond the threshold
-    return (listed(left, "a", True).join(listed(right, "b", False), "key")
+    # Few strings have very many forms, which Spark does not foresee: without the hint it broadcasts them.
+    return (listed(left, "a", True).join(listed(right, "b", False).hint("merge"), "key")
             .select("a", "b", distance.alias("distance")).filter("distance >= 0").distinct())

@@ -117,6 +117,12 @@ def test_similar_pairs_equal_comparing_all(spark, long):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_forms_of_few_strings_are_not_broadcast(spark):
+    pairs = similar_pairs(spark.sql("VALUES ('varnholm') AS t(a)"), spark.sql("VALUES ('varnhulm') AS t(b)"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("varnholm", "varnhulm", 1)]
+
+
 def test_misspelled_labels_are_close_to_registered_ids(spark, sf0001):
     ids = {r[0] for r in read_table(spark, sf0001, "entity_registry").select("xml_id").collect()}
     unknown = {r["iri"].removeprefix(KB) for r in queries.mint_iris(spark, sf0001).select("iri").distinct().collect()} - ids
