@@ -54,3 +54,12 @@ def test_pages_round_trip(spark, sf0001):
     assert all(h.count(b) == 1 for (_, b), h in zip(sorted(rows(bodies)), [expected[k] for k in sorted(expected)]))
     back = dict(rows(write_and_read_html(pages, fresh_path(spark, "pages-test"))))
     assert back == expected
+
+
+def test_each_page_is_one_file_whatever_its_id(spark, tmp_path):
+    ids = ["a b", "c+d", "50%2F", "e/f", "é=1", "x.html", None]
+    pages = spark.createDataFrame([(i, f"<p>{i}\r\n</p>\n") for i in ids], "doc_id string, html string")
+    back = write_and_read_html(pages, str(tmp_path / "all pages"))
+    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in pages.collect()}
+    written = [f for f in (tmp_path / "all pages").rglob("*") if "doc_id" in str(f)]
+    assert len(written) == len(ids) and all(f.is_file() for f in written)  # no folders or checksums beside them
