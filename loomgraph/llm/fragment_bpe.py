@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -173,22 +173,26 @@ class FragmentEncoder:
         inner = bare | {"model": bare["model"] | {"end_of_word_suffix": None}}
         return Tokenizer.from_str(json.dumps(inner)), Tokenizer.from_str(json.dumps(bare))
 
-    def pieces(self, words: list[bytes]) -> list[list[bytes]]:
-        """The pieces of each word that the tokenizer encodes separately."""
-        out = [self.ascii_pieces(w) if w.isascii() else None for w in words]
-        others = [i for i, pieces in enumerate(out) if pieces is None]
-        texts = [words[i].decode() for i in others]
-        plain = " ".join(t for t in texts if len(t.split()) == 1)
-        normal = iter(self.whole.normalizer.normalize_str(plain).split(" "))
-        for i, text in zip(others, texts):
+    def pieces(self, words: list[bytes]) -> tuple[list[bytes], list[int]]:
+        """The pieces that the tokenizer encodes separately, and how many bytes of them each word has.
+
+        White space ends a piece, so one search finds those of many words.  ASCII words come first.
+        """
+        plain, others = [w for w in words if w.isascii()], [w.decode() for w in words if not w.isascii()]
+        pieces, sizes = self.ascii_pieces(b" ".join(plain)), list(map(len, plain))
+        normal = iter(self.whole.normalizer.normalize_str(
+            " ".join(t for t in others if len(t.split()) == 1)).split(" "))
+        for text in others:
             # White space beyond ASCII would be mistaken for an end of the word in the joined text.
             text = next(normal) if len(text.split()) == 1 else self.whole.normalizer.normalize_str(text)
             if self.latin(text):
-                out[i] = [p.encode() for p in self.latin_pieces(text)]
+                own = [p.encode() for p in self.latin_pieces(text)]
             else:
-                out[i] = [p.translate(self.to_byte).encode("latin-1")
-                          for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(text)]
-        return out
+                own = [p.translate(self.to_byte).encode("latin-1")
+                       for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(text)]
+            pieces += own
+            sizes.append(sum(map(len, own)))
+        return pieces, sizes
 
     def encode_fragments(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all fragments of ``symbols``, and the place of each id's first symbol."""
@@ -214,28 +218,26 @@ class FragmentEncoder:
             ids, kept = ids[order], kept[order]
         return ids, kept
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Ids of each word, in bytes."""
-        split = self.pieces(words)
-        pieces = [p for ps in split for p in ps]
+        words = sorted(words, key=bytes.isascii, reverse=True)
+        pieces, sizes = self.pieces(words)
         if not pieces:
-            return [b""] * len(words)
-        ends = np.cumsum(np.fromiter(map(len, pieces), "i8", len(pieces)))
+            return dict.fromkeys(words, b"")
         symbols = np.frombuffer(b"".join(pieces), "u1").astype("u2")
-        symbols[ends - 1] += END
+        symbols[np.cumsum(np.fromiter(map(len, pieces), "i8", len(pieces))) - 1] += END
         ids, places = self.encode_fragments(symbols)
-        word_ends = np.append(0, ends)[np.cumsum(np.fromiter(map(len, split), "i8", len(split)))]
-        raw, upto = ids.astype("<u4").tobytes(), (4 * np.searchsorted(places, word_ends)).tolist()
-        return [raw[a:b] for a, b in zip([0, *upto], upto)]
+        raw, upto = ids.astype("<u4").tobytes(), (4 * np.searchsorted(places, np.cumsum(sizes))).tolist()
+        return {w: raw[a:b] for w, a, b in zip(words, [0, *upto], upto)}
 
-    def learn(self, words: set[bytes]) -> list[bytes]:
-        """Put the ids of all ``words`` into ``recent``, and return the new ones."""
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of ``words``, which are not in ``recent``; all but the long ones are put there."""
+        found = {w: self.older[w] for w in words if w in self.older}
+        found |= self.encode_words(words.difference(found))
         if len(self.recent) > self.max_words:
             self.older, self.recent = self.recent, {}
-        self.recent.update([(w, self.older[w]) for w in words & self.older.keys()])
-        new = list(words.difference(self.recent))
-        self.recent.update(zip(new, self.encode_words(new)))
-        return new
+        self.recent.update((w, ids) for w, ids in found.items() if len(w) <= self.long_word)
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
@@ -245,15 +247,15 @@ class FragmentEncoder:
             marks.append([self.special[m] for m in self.at_special.findall(text)] if self.special else [])
             parts = self.at_special.split(text) if marks[-1] else [text]
             cut.append([p.encode().lower().split() for p in parts])  # lowers ASCII only
-        new = self.learn(set().union(*(part for parts in cut for part in parts)))
-        out = []
-        for parts, special in zip(cut, marks):
-            ids = [b"".join(map(self.recent.__getitem__, part)) for part in parts]
-            out.append(ids[0] + b"".join(m.to_bytes(4, "little") + i for m, i in zip(special, ids[1:])))
-        for word in new:
-            if len(word) > self.long_word:
-                del self.recent[word]
-        return out
+        words = [part for parts in cut for part in parts]
+        ids = [list(map(self.recent.get, part)) for part in words]
+        gaps = [[i for i, known in enumerate(part) if known is None] for part in ids]
+        new = self.learn({part[i] for part, gap in zip(words, gaps) for i in gap})
+        for part, known, gap in zip(words, ids, gaps):
+            for i in gap:
+                known[i] = new[part[i]]
+        joined = map(b"".join, ids)
+        return [next(joined) + b"".join(m.to_bytes(4, "little") + next(joined) for m in special) for special in marks]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids`` with a space between them, which is how a tokenizer without a

@@ -174,3 +174,14 @@ def test_odd_words_are_encoded_right_with_a_small_memory(special):
     for text in TEXTS + odd:
         want = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want, (text or "")[:60]
+
+
+def test_new_words_of_many_texts_are_cut_in_one_search():
+    definition = q.tokenizer_file("word_bpe_49k.json")
+    encoder, whole = fragment_bpe.FragmentEncoder(definition), Tokenizer.from_str(definition)
+    searches, find = [], encoder.ascii_pieces
+    encoder.ascii_pieces = lambda words: searches.append(words) or find(words)
+    texts = ["it's 's's '' ''s x1'2 'reve", "s ' s we'll'd été", None, "n't it's"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(searches) == 1
