@@ -15,9 +15,11 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -49,6 +51,7 @@ class Merges:
     """
 
     EMPTY = np.uint64(2**64 - 1)
+    BLOCK = 1 << 18
 
     def __init__(self, pairs: np.ndarray, made: np.ndarray) -> None:
         self.none = len(pairs)  # urgency of a pair that does not merge
@@ -91,6 +94,20 @@ class Merges:
     def apply(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The merged ids of fragments that begin at ``starts``, and where in ``ids`` each stood.
 
+        Whole fragments with about ``BLOCK`` ids are merged at once, as that takes some 100 bytes an id.
+        """
+        firsts = np.searchsorted(starts, np.arange(0, len(ids), self.BLOCK))
+        bounds = np.append(starts, len(ids))
+        merged, kept = [], []
+        for a, b in pairwise(np.unique([*firsts, len(starts)]).tolist()):
+            found, places = self.merge(ids[bounds[a]:bounds[b]], starts[a:b] - bounds[a])
+            merged.append(found)
+            kept.append(places + bounds[a])
+        return np.concatenate(merged), np.concatenate(kept)
+
+    def merge(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``apply`` for one block.
+
         Every round makes the most urgent merge of each fragment, the leftmost one among equals.
         """
         n = len(ids)
@@ -129,16 +146,18 @@ class FragmentEncoder:
 
     def __init__(self, definition: str, special: bool = True, max_words: int = 120_000, long_word: int = 48) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.spec = json.loads(definition)
-        model, self.suffix = self.spec["model"], self.spec["model"]["end_of_word_suffix"]
+        self.definition, spec = definition, json.loads(definition)
+        model, self.suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         vocabulary = model["vocab"]
-        self.whole = Tokenizer.from_str(definition)
+        # Only normalises and splits, so it needs no vocabulary.
+        self.splitter = Tokenizer.from_str(json.dumps(
+            spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self.letters = byte_letters()
         self.to_byte = {ord(c): b for b, c in enumerate(self.letters)}
-        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]} if special else {}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]} if special else {}
         self.at_special = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         self.tokens = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
-        splitting = self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        splitting = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         digits = splitting.replace(r"\p{N}", "0-9")
         self.ascii_pieces = re.compile(digits.replace(r"\p{L}", "a-z").encode()).findall
         self.latin_pieces = re.compile(digits.replace(r"\p{L}", f"a-z{LATIN}")).findall
@@ -168,8 +187,9 @@ class FragmentEncoder:
 
         Their time does not grow with the square of the length.
         """
-        bare = self.spec | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None,
-                            "padding": None}
+        spec = json.loads(self.definition)
+        bare = spec | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None,
+                       "padding": None}
         inner = bare | {"model": bare["model"] | {"end_of_word_suffix": None}}
         return Tokenizer.from_str(json.dumps(inner)), Tokenizer.from_str(json.dumps(bare))
 
@@ -180,16 +200,16 @@ class FragmentEncoder:
         """
         plain, others = [w for w in words if w.isascii()], [w.decode() for w in words if not w.isascii()]
         pieces, sizes = self.ascii_pieces(b" ".join(plain)), list(map(len, plain))
-        normal = iter(self.whole.normalizer.normalize_str(
+        normal = iter(self.splitter.normalizer.normalize_str(
             " ".join(t for t in others if len(t.split()) == 1)).split(" "))
         for text in others:
             # White space beyond ASCII would be mistaken for an end of the word in the joined text.
-            text = next(normal) if len(text.split()) == 1 else self.whole.normalizer.normalize_str(text)
+            text = next(normal) if len(text.split()) == 1 else self.splitter.normalizer.normalize_str(text)
             if self.latin(text):
                 own = [p.encode() for p in self.latin_pieces(text)]
             else:
                 own = [p.translate(self.to_byte).encode("latin-1")
-                       for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(text)]
+                       for p, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text)]
             pieces += own
             sizes.append(sum(map(len, own)))
         return pieces, sizes
@@ -269,15 +289,14 @@ def shared_encoder(definition: str, special: bool = True) -> FragmentEncoder:
     return FragmentEncoder(definition, special)
 
 
-def text_chunks(texts: list[str | None], limit: int = 1 << 22) -> list[slice]:
-    """Runs of texts of about ``limit`` characters, so that little is held at once."""
-    cuts, size, start = [], 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= limit:
-            cuts.append(slice(start, i + 1))
-            start, size = i + 1, 0
-    return [*cuts, slice(start, len(texts))] if start < len(texts) else cuts
+def text_parts(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts with about ``limit`` bytes of ``text``, so that little is held at once."""
+    size, start = 0, 0
+    for i, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+        size += length or 0
+        if size >= limit or i == batch.num_rows:
+            yield batch.slice(start, i - start)
+            size, start = 0, i
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -294,12 +313,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition.value)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in text_chunks(texts):
-                ids = [np.frombuffer(i, "<i4") for i in encoder.encode(texts[part])]
+            for part in text_parts(batch):
+                ids = [np.frombuffer(i, "<i4") for i in encoder.encode(part["text"].to_pylist())]
                 ends = np.cumsum([0, *map(len, ids)], dtype="i4")
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
                      pa.array([encoder.decode(i) for i in ids], pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {SCHEMA}")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomgraph.llm.fragment_bpe import shared_encoder, text_chunks
+from loomgraph.llm.fragment_bpe import shared_encoder, text_parts
 from loomgraph.session import stage
 from loomgraph.sources.workers import ship_package
 
@@ -95,9 +95,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = shared_encoder(definition.value, special=False)
         for batch in batches:
-            keys, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for part in text_chunks(texts):
-                for key, ids in zip(keys[part], encoder.encode(texts[part])):
+            for part in text_parts(batch):
+                for key, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     ids += end
                     total = len(ids) // 4
                     for at in range(0, total, capacity):
@@ -113,12 +112,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, capaci
                               head.schema.field("doc_id").type)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = list(batches)
-        if tables:
-            rest = [r for b in tables for r in zip(*(b[i].to_pylist() for i in range(5)))]
+        rest: list[tuple] = []
+        for batch in batches:
+            rest += zip(*(batch[i].to_pylist() for i in range(5)))
+        if rest:
             rest.sort(key=lambda p: (-p[2], p[0] is None, p[0] or 0, p[1]))
-            yield from placed(pack(rest, 2, capacity, len(rest)), 1,
-                              tables[0].schema.field("doc_id").type)
+            yield from placed(pack(rest, 2, capacity, len(rest)), 1, batch.schema.field("doc_id").type)
 
     schema = f"doc_id {kind}, {FIELDS}, sequence_id bigint, offset bigint, open boolean"
     packed = stage(docs.select("doc_id", "text").mapInArrow(first, schema), "packed")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomgraph.llm.fragment_bpe import shared_encoder, text_chunks
+from loomgraph.llm.fragment_bpe import shared_encoder, text_parts
 from loomgraph.sources.workers import ship_package
 
 BLOCK_TOKENS = 1 << 20
@@ -76,9 +76,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
 
         size = 0
         for batch in batches:
-            names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for part in text_chunks(texts):
-                for key, ids in zip(names[part], encoder.encode(texts[part])):
+            for part in text_parts(batch):
+                for key, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     keys.append(key)
                     held.append(ids + end)
                     size += len(ids) // 4 + 1

@@ -5,10 +5,12 @@ The rows are made up here: words of random letters, and odd texts of every kind.
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -176,6 +178,28 @@ def test_odd_words_are_encoded_right_with_a_small_memory(special):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want, (text or "")[:60]
 
 
+def test_new_words_merge_alike_in_small_blocks(monkeypatch):
+    definition = q.tokenizer_file("word_bpe_49k.json")
+    encode = lambda: fragment_bpe.FragmentEncoder(definition).encode(TEXTS)
+    whole = encode()
+    monkeypatch.setattr(fragment_bpe.Merges, "BLOCK", 7)
+    assert encode() == whole
+
+
+def test_encoding_a_large_batch_takes_little_memory():
+    encoder = fragment_bpe.FragmentEncoder(q.tokenizer_file("word_bpe_49k.json"))
+    texts = [" ".join(f"{i * 400 + j:x}word" for j in range(400)) for i in range(1000)]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(1000)), "text": pa.array(texts)})
+    tracemalloc.start()
+    try:
+        sizes = [len(ids) for part in fragment_bpe.text_parts(batch) for ids in encoder.encode(part["text"].to_pylist())]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 1000 and min(sizes) > 0
+    assert peak < 200e6
+
+
 def test_new_words_of_many_texts_are_cut_in_one_search():
     definition = q.tokenizer_file("word_bpe_49k.json")
     encoder, whole = fragment_bpe.FragmentEncoder(definition), Tokenizer.from_str(definition)
